@@ -1,0 +1,57 @@
+"""Frequent hashtags in bounded memory (Misra-Gries summaries).
+
+Each task keeps at most ``k`` counters while it scans its partition, so memory
+per task does not grow with the number of distinct tags. The summaries are
+merged by summing per tag (at most ``k`` rows per partition cross the
+shuffle). A Misra-Gries counter undercounts by at most n/(k+1) for a partition
+of n occurrences, so the merged estimate is within N/(k+1) of the true count
+over N occurrences.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+
+from tagpulse.operators.hashtags import hashtag_occurrences
+
+SUMMARY_SCHEMA = "hashtag string, est bigint, n bigint"
+
+
+def _misra_gries(k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict[str, int] = {}
+        seen = 0
+        for batch in batches:
+            counts = batch["hashtag"].value_counts()
+            seen += int(counts.sum())
+            for tag, c in counts.items():
+                counters[tag] = counters.get(tag, 0) + int(c)
+            if len(counters) > k:
+                # Subtract the (k+1)-th largest counter from all, dropping those at or below it.
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {t: c - cut for t, c in counters.items() if c > cut}
+        out = pd.DataFrame({"hashtag": list(counters), "est": list(counters.values())}, columns=["hashtag", "est"])
+        out["n"] = 0
+        # One extra row carries the partition's occurrence total.
+        total = pd.DataFrame({"hashtag": [None], "est": [0], "n": [seen]})
+        yield pd.concat([out, total], ignore_index=True).astype({"est": "int64", "n": "int64"})
+    return summarise
+
+
+def approx_top_hashtags(tweets: DataFrame, k: int = 2000, report: int = 20,
+                        min_share: float = 0.01) -> DataFrame:
+    """Up to ``report`` tags with estimated counts, among those estimated above ``min_share`` of N."""
+    occ = hashtag_occurrences(tweets).select("hashtag")
+    summaries = occ.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("hashtag").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
+    total = merged.agg(F.sum("n").alias("_total"))
+    tags = merged.where(F.col("hashtag").isNotNull())
+    return (
+        tags.join(F.broadcast(total), how="cross")
+        .where(F.col("est") >= F.col("_total") * min_share)
+        .orderBy(F.col("est").desc(), F.col("hashtag").asc()).limit(report)
+        .select("hashtag", F.col("est").cast("bigint").alias("est_counter"))
+    )

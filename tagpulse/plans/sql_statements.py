@@ -1,0 +1,7 @@
+"""SQL statements (DuckDB dialect) stating what several jobs return, used to test them."""
+
+from __future__ import annotations
+
+
+def statements() -> dict[str, str]:
+    return {}
