@@ -98,3 +98,86 @@ def sample_posts(spark: SparkSession, base: str, list_name: str = "sample", rate
     keywords = tables.track_list(spark, base, list_name)
     return HR.select_posts(tables.tweets(spark, base, ["id", "datehour", "text"]), keywords, rate) \
         .select("id", "datehour")
+
+
+# SQL statements (DuckDB dialect, input tables as views) of what the jobs above return.
+
+# Tag occurrences: every non-null, non-empty element text of entities.hashtags.
+_OCCURRENCES_SQL = """
+    SELECT id, datehour, h.text AS hashtag
+    FROM (SELECT id, datehour, unnest(entities.hashtags) AS h FROM tweets)
+    WHERE h.text IS NOT NULL AND h.text <> ''
+"""
+
+HASHTAG_COUNTS_RUN_SQL = f"""
+SELECT hashtag, count(*)::BIGINT AS counter, '2027021500' AS run_ts
+FROM ({_OCCURRENCES_SQL}) GROUP BY hashtag
+"""
+
+HASHTAG_COUNTS_UP_TO_RUN_SQL = f"""
+SELECT hashtag, count(*)::BIGINT AS counter, '2027020800' AS run_ts
+FROM ({_OCCURRENCES_SQL}) WHERE datehour <= 2027020800
+GROUP BY hashtag HAVING count(*) >= 3
+"""
+
+CUMULATIVE_SNAPSHOTS_SQL = f"""
+WITH hourly AS (
+    SELECT datehour, hashtag, count(*) AS c FROM ({_OCCURRENCES_SQL}) GROUP BY datehour, hashtag),
+runs AS (SELECT DISTINCT datehour AS run FROM tweets)
+SELECT CAST(r.run AS VARCHAR) AS run_ts, h.hashtag, sum(h.c)::BIGINT AS counter
+FROM runs r JOIN hourly h ON h.datehour <= r.run
+GROUP BY r.run, h.hashtag HAVING sum(h.c) >= 3
+"""
+
+EXPLODED_HASHTAGS_SQL = """
+SELECT id, datehour, (generate_subscripts(entities.hashtags, 1) - 1)::INTEGER AS pos,
+       unnest(entities.hashtags).text AS hashtag
+FROM tweets
+"""
+
+HOURLY_HASHTAG_COUNTS_SQL = f"""
+SELECT datehour, hashtag, count(*)::BIGINT AS counter FROM ({_OCCURRENCES_SQL}) GROUP BY datehour, hashtag
+"""
+
+UNTAGGED_POST_COUNT_SQL = """
+SELECT (count(*) FILTER (WHERE entities IS NOT NULL AND entities.hashtags IS NOT NULL
+                         AND len(entities.hashtags) = 0))::BIGINT AS counter
+FROM tweets
+"""
+
+CLOSED_HOURS_SQL = """
+SELECT DISTINCT datehour FROM tweets WHERE datehour < (SELECT max(datehour) FROM tweets)
+"""
+
+READY_HOURS_SQL = """
+WITH h AS (SELECT DISTINCT datehour FROM tweets)
+SELECT datehour FROM h
+WHERE CAST(strftime(strptime(CAST(datehour AS VARCHAR), '%Y%m%d%H') + INTERVAL 1 HOUR, '%Y%m%d%H') AS INTEGER)
+      IN (SELECT datehour FROM h)
+"""
+
+HOURLY_TWEET_COUNTS_SQL = """
+WITH t AS (
+    SELECT timezone('UTC', try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y')) AS ts FROM tweets
+    WHERE regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} [0-9:]{8} [+-][0-9]{4} [0-9]{4}'))
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       count(*)::BIGINT AS n_tweets
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+# Night-list keyword match: every word of some entry equals a lower-cased token of the text.
+KEYWORD_MATCHES_SQL = r"""
+WITH entries AS (
+    SELECT DISTINCT lower(trim(e)) AS entry
+    FROM (SELECT unnest(string_split(keywords, ',')) AS e FROM track_lists WHERE list_name = 'night')
+    WHERE trim(e) <> ''),
+words AS (SELECT entry, unnest(string_split_regex(entry, '\s+')) AS w FROM entries),
+toks AS (
+    SELECT id, datehour,
+           list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}_]+'), lambda x: lower(x)) AS tokens
+    FROM tweets WHERE text IS NOT NULL)
+SELECT id, datehour FROM toks t
+WHERE EXISTS (
+    SELECT 1 FROM entries e
+    WHERE NOT EXISTS (SELECT 1 FROM words w WHERE w.entry = e.entry AND NOT list_contains(t.tokens, w.w)))
+"""

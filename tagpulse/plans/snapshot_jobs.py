@@ -60,3 +60,81 @@ def export_hashtags_json(spark: SparkSession, base: str, out: str | None = None)
         F.col("hashtag").alias("name"), "counter", F.col("run_ts").alias("timestamp"))
     order = [F.col("counter").asc(), F.col("name").asc(), F.col("timestamp").asc()]
     return export_ordered_json(rows, order, out)
+
+
+# SQL statements (DuckDB dialect) of what the reports above return.
+
+_HOURLY_RUNS_SQL = "SELECT * FROM hashtag_snapshots WHERE regexp_full_match(run_ts, '[0-9]{10}')"
+
+# One row per (hashtag, run_ts) of hourly runs: the latest write, ties to the larger counter.
+_LATEST_WRITES_SQL = f"""
+    SELECT hashtag, run_ts, counter FROM (
+        SELECT *, row_number() OVER (PARTITION BY hashtag, run_ts
+                                     ORDER BY written_at DESC, counter DESC NULLS LAST) AS rn
+        FROM ({_HOURLY_RUNS_SQL})) WHERE rn = 1
+"""
+
+SCAN_SNAPSHOTS_SQL = "SELECT hashtag, counter, run_ts FROM hashtag_snapshots"
+
+DISTINCT_SNAPSHOT_ROWS_SQL = "SELECT DISTINCT hashtag, counter, run_ts FROM hashtag_snapshots"
+
+NEWEST_SNAPSHOT_ROWS_SQL = f"""
+SELECT hashtag, version, run_ts, counter, written_at FROM (
+    SELECT hashtag, run_ts, counter, written_at,
+           row_number() OVER (PARTITION BY hashtag
+                              ORDER BY run_ts DESC, written_at DESC, counter DESC NULLS LAST)::INTEGER AS version
+    FROM ({_HOURLY_RUNS_SQL}))
+WHERE version <= 3
+"""
+
+CURRENT_COUNTS_SQL = f"""
+SELECT hashtag, run_ts, counter FROM (
+    SELECT hashtag, run_ts, counter,
+           row_number() OVER (PARTITION BY hashtag
+                              ORDER BY run_ts DESC, written_at DESC, counter DESC NULLS LAST) AS rn
+    FROM ({_HOURLY_RUNS_SQL}))
+WHERE rn = 1
+"""
+
+HASHTAG_TREND_SQL = f"""
+SELECT hashtag, run_ts, counter,
+       counter - lag(counter) OVER (PARTITION BY hashtag ORDER BY run_ts) AS delta
+FROM ({_LATEST_WRITES_SQL}) WHERE hashtag <> ''
+"""
+
+TOP_HASHTAGS_SQL = f"""
+WITH r AS ({_LATEST_WRITES_SQL})
+SELECT row_number() OVER (ORDER BY counter DESC, hashtag)::INTEGER AS position, hashtag, counter
+FROM r WHERE run_ts = (SELECT max(run_ts) FROM r) AND hashtag <> '' AND counter IS NOT NULL
+ORDER BY counter DESC, hashtag LIMIT 10
+"""
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH t AS ({HASHTAG_TREND_SQL})
+SELECT row_number() OVER (ORDER BY delta DESC, hashtag)::INTEGER AS position, hashtag, counter, delta
+FROM t WHERE run_ts = (SELECT max(run_ts) FROM t) AND delta IS NOT NULL
+ORDER BY delta DESC, hashtag LIMIT 10
+"""
+
+# Rows a chart shows: non-empty tag, readable counter, each triple once.
+_PUBLISHED_SQL = """
+    SELECT DISTINCT hashtag, counter, run_ts FROM hashtag_snapshots
+    WHERE hashtag <> '' AND counter IS NOT NULL
+"""
+
+RELATIVE_SCALE_SQL = f"""
+WITH p AS ({_PUBLISHED_SQL}), m AS (SELECT max(counter) AS max_counter FROM p)
+SELECT hashtag, counter, run_ts, max_counter,
+       CASE WHEN max_counter <> 0 THEN counter / max_counter::DOUBLE END AS ratio
+FROM p, m
+"""
+
+SNAPSHOT_ROW_KEY_SQL = """
+SELECT hashtag, counter, run_ts, hashtag || CAST(counter AS VARCHAR) || run_ts AS row_key FROM hashtag_snapshots
+"""
+
+HASHTAGS_EXPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY counter, hashtag, run_ts)::BIGINT AS position,
+       hashtag AS name, counter, run_ts AS timestamp
+FROM ({_PUBLISHED_SQL})
+"""

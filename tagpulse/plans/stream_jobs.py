@@ -73,3 +73,55 @@ def windowed_hashtag_stream(spark: SparkSession, base: str, lateness: str = "2 h
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, hashtag string, counter bigint").parquet(out) \
         .where(F.col("counter").isNotNull())
+
+
+# SQL statements (DuckDB dialect) of the final result of each stream over the whole feed.
+
+# Feed tweets: JSON objects with a numeric top-level id and a valid creation time.
+_FEED_TWEETS_SQL = """
+    SELECT seq_no, value, ts,
+           CAST(strftime(timezone('UTC', ts) + INTERVAL 1 HOUR, '%Y%m%d%H') AS INTEGER) AS datehour
+    FROM (
+        SELECT seq_no, value,
+               CASE WHEN regexp_full_match(json_extract_string(doc, '$.created_at'),
+                                           '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) .*')
+                    THEN try_strptime(json_extract_string(doc, '$.created_at'), '%a %b %d %H:%M:%S %z %Y')
+               END AS ts
+        FROM (SELECT seq_no, value, CASE WHEN json_valid(value) THEN value ELSE 'null' END AS doc
+              FROM feed_lines)
+        WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.id') IN ('UBIGINT', 'BIGINT'))
+    WHERE ts IS NOT NULL
+"""
+
+LATE_RECOUNT_SQL = f"""
+WITH ok AS (
+    SELECT datehour, value FROM ({_FEED_TWEETS_SQL})
+    WHERE json_type(value, '$.entities') = 'OBJECT' AND json_type(value, '$.entities.urls') = 'ARRAY'
+      AND json_type(value, '$.entities.user_mentions') = 'ARRAY'
+      AND json_type(value, '$.entities.hashtags') = 'ARRAY'),
+occ AS (SELECT datehour, unnest(json_extract_string(value, '$.entities.hashtags[*].text')) AS hashtag FROM ok)
+SELECT datehour, hashtag, count(*)::BIGINT AS counter FROM occ
+WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY datehour, hashtag
+"""
+
+CLOSED_HOURS_STREAM_SQL = f"""
+WITH h AS (SELECT DISTINCT datehour FROM ({_FEED_TWEETS_SQL}))
+SELECT datehour FROM h WHERE datehour < (SELECT max(datehour) FROM h)
+"""
+
+MAIN_LIST_INGEST_SQL = rf"""
+WITH entries AS (
+    SELECT DISTINCT lower(trim(e)) AS entry
+    FROM (SELECT unnest(string_split(keywords, ',')) AS e FROM track_lists WHERE list_name = 'main')
+    WHERE trim(e) <> ''),
+words AS (SELECT entry, unnest(string_split_regex(entry, '\s+')) AS w FROM entries),
+toks AS (
+    SELECT seq_no, datehour, value,
+           list_transform(regexp_extract_all(json_extract_string(value, '$.text'), '[\p{{L}}\p{{Nd}}_]+'),
+                          lambda x: lower(x)) AS tokens
+    FROM ({_FEED_TWEETS_SQL}))
+SELECT seq_no, datehour, value FROM toks t
+WHERE tokens IS NOT NULL AND EXISTS (
+    SELECT 1 FROM entries e
+    WHERE NOT EXISTS (SELECT 1 FROM words w WHERE w.entry = e.entry AND NOT list_contains(t.tokens, w.w)))
+"""

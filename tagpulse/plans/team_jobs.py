@@ -89,3 +89,93 @@ def export_teams_json(spark: SparkSession, base: str, out: str | None = None) ->
     teams = TM.load_teams(tables.team_list(spark, base)).select(
         F.col("team_name").alias("teamName"), "rank", "id", "division", "forecast", "synonyms")
     return export_ordered_json(teams, [F.col("rank").asc(), F.col("teamName").asc()], out, keep_nulls=True)
+
+
+# SQL statements (DuckDB dialect) of what the team jobs return.
+
+# (team, synonym): split on ';', trimmed, lower-cased, empties dropped, each pair once.
+_SYNONYMS_SQL = """
+    SELECT DISTINCT team_name, lower(trim(s)) AS synonym
+    FROM (SELECT team_name, unnest(string_split(synonyms, ';')) AS s FROM team_list)
+    WHERE trim(s) <> ''
+"""
+
+_OCCURRENCES_SQL = """
+    SELECT datehour, h.text AS hashtag
+    FROM (SELECT datehour, unnest(entities.hashtags) AS h FROM tweets)
+    WHERE h.text IS NOT NULL AND h.text <> ''
+"""
+
+_LATEST_WRITES_SQL = """
+    SELECT hashtag, run_ts, counter FROM (
+        SELECT *, row_number() OVER (PARTITION BY hashtag, run_ts
+                                     ORDER BY written_at DESC, counter DESC NULLS LAST) AS rn
+        FROM hashtag_snapshots WHERE regexp_full_match(run_ts, '[0-9]{10}')) WHERE rn = 1
+"""
+
+TEAMS_TABLE_SQL = """
+SELECT team_name, rank, row_number() OVER (ORDER BY team_name)::INTEGER AS id, division,
+       NULL::VARCHAR AS forecast, list_filter(string_split(synonyms, ';'), lambda x: x <> '') AS synonyms
+FROM team_list
+"""
+
+TEAM_TAG_MATCHES_SQL = f"""
+WITH c AS (SELECT hashtag, count(*)::BIGINT AS counter FROM ({_OCCURRENCES_SQL}) GROUP BY hashtag)
+SELECT s.team_name, c.hashtag, c.counter FROM c JOIN ({_SYNONYMS_SQL}) s ON lower(c.hashtag) = s.synonym
+"""
+
+TEAM_MENTIONS_BY_HOUR_SQL = f"""
+SELECT o.datehour, s.team_name, count(*)::BIGINT AS mentions
+FROM ({_OCCURRENCES_SQL}) o JOIN ({_SYNONYMS_SQL}) s ON lower(o.hashtag) = s.synonym
+GROUP BY o.datehour, s.team_name
+"""
+
+TEAM_RANKING_SQL = f"""
+WITH r AS ({_LATEST_WRITES_SQL}),
+latest AS (SELECT max(run_ts) AS run FROM r),
+m AS (SELECT s.team_name, sum(coalesce(r.counter, 0)) AS mentions
+      FROM r JOIN ({_SYNONYMS_SQL}) s ON lower(r.hashtag) = s.synonym
+      WHERE r.run_ts = (SELECT run FROM latest) AND r.hashtag <> ''
+      GROUP BY s.team_name)
+SELECT t.team_name, coalesce(m.mentions, 0)::BIGINT AS mentions,
+       (rank() OVER (ORDER BY coalesce(m.mentions, 0) DESC))::INTEGER AS rank,
+       (SELECT run FROM latest) AS run_ts
+FROM team_list t LEFT JOIN m USING (team_name)
+"""
+
+TEAM_RANK_HISTORY_SQL = f"""
+WITH r AS ({_LATEST_WRITES_SQL}),
+runs AS (SELECT DISTINCT run_ts FROM r),
+m AS (SELECT r.run_ts, s.team_name, sum(coalesce(r.counter, 0)) AS mentions
+      FROM r JOIN ({_SYNONYMS_SQL}) s ON lower(r.hashtag) = s.synonym
+      WHERE r.hashtag <> '' GROUP BY r.run_ts, s.team_name),
+g AS (SELECT runs.run_ts, t.team_name, coalesce(m.mentions, 0)::BIGINT AS mentions
+      FROM runs CROSS JOIN team_list t LEFT JOIN m ON m.run_ts = runs.run_ts AND m.team_name = t.team_name)
+SELECT run_ts, team_name, mentions,
+       (rank() OVER (PARTITION BY run_ts ORDER BY mentions DESC))::INTEGER AS rank
+FROM g
+"""
+
+SYNONYM_COUNTS_SQL = """
+SELECT s AS synonym, count(*)::BIGINT AS counter
+FROM (SELECT unnest(string_split(synonyms, ';')) AS s FROM team_list) WHERE s <> '' GROUP BY s
+"""
+
+TEAM_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM team_list"
+
+TEAM_RECORD_COUNTS_SQL = """
+SELECT team_name, rank, division, synonyms, count(*)::BIGINT AS counter
+FROM team_list GROUP BY team_name, rank, division, synonyms
+"""
+
+TEAM_RECORDS_BY_COUNT_SQL = f"""
+SELECT row_number() OVER (ORDER BY counter, team_name, division, synonyms, rank)::BIGINT AS position,
+       team_name, counter
+FROM ({TEAM_RECORD_COUNTS_SQL})
+"""
+
+TEAMS_EXPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY rank, team_name)::BIGINT AS position, team_name AS teamName,
+       rank, id, division, forecast, synonyms
+FROM ({TEAMS_TABLE_SQL})
+"""

@@ -34,3 +34,49 @@ def keyword_entries(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_tag_tokens(spark: SparkSession, base: str) -> DataFrame:
     return TX.clean_tag_tokens(tables.tweets(spark, base, ["id", "entities"]))
+
+
+# SQL statements (DuckDB dialect) of what the text jobs return.
+
+
+def _pieces_sql(sep: str, name: str) -> str:
+    """Split ``text`` with Java's rules: trailing empty pieces dropped, leading and inner kept."""
+    return f"""
+    SELECT unnest(CASE WHEN text = '' THEN ['']
+                       WHEN rtrim(text, '{sep}') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(text, '{sep}'), '{sep}') END) AS {name}
+    FROM tweets WHERE text IS NOT NULL
+"""
+
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*)::BIGINT AS counter FROM ({_pieces_sql(' ', 'word')}) GROUP BY word HAVING count(*) >= 3
+"""
+
+CHAR_COUNTS_SQL = f"""
+SELECT ch, count(*)::BIGINT AS counter
+FROM (SELECT unnest(regexp_extract_all(word, '(?s).')) AS ch FROM (SELECT word FROM ({WORD_COUNTS_SQL})))
+GROUP BY ch
+"""
+
+FRAGMENT_COUNTS_SQL = f"""
+SELECT fragment, count(*)::BIGINT AS counter FROM ({_pieces_sql('#', 'fragment')})
+GROUP BY fragment HAVING count(*) >= 3
+"""
+
+IDENTICAL_TEXT_COUNTS_SQL = """
+SELECT text, count(*)::BIGINT AS counter FROM tweets WHERE text IS NOT NULL GROUP BY text
+"""
+
+KEYWORD_ENTRIES_SQL = """
+SELECT list_name, (generate_subscripts(string_split(keywords, ','), 1) - 1)::INTEGER AS pos,
+       trim(unnest(string_split(keywords, ',')), chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS entry
+FROM track_lists
+"""
+
+CLEAN_TAG_TOKENS_SQL = """
+SELECT id, pos, trim(replace(replace(tok, '[', ''), ']', ''), chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS token
+FROM (SELECT id, (generate_subscripts(entities.hashtags, 1) - 1)::INTEGER AS pos,
+             unnest(entities.hashtags).text AS tok FROM tweets)
+WHERE tok IS NOT NULL
+"""
