@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", app: str = "tagpulse",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Keep small shuffles parallel: partitioned writes (one folder per hour or run)
+        # otherwise collapse into one task that creates every folder's file in turn.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256KB")
         .config("spark.ui.enabled", "false")
     )
     for key, value in conf.items():
