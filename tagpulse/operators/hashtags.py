@@ -8,9 +8,8 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tagpulse.functions.time import datehour_wall_clock
 
 
 def explode_hashtags(tweets: DataFrame) -> DataFrame:
@@ -54,18 +53,31 @@ def untagged_post_count(tweets: DataFrame) -> DataFrame:
         .cast("bigint").alias("counter"))
 
 
+def epoch_hour(datehour: Column) -> Column:
+    """Hours since the epoch of a ``yyyyMMddHH`` key, by date arithmetic (no time zone involved)."""
+    day = F.to_date((datehour / 100).cast("int").cast("string"), "yyyyMMdd")
+    return (F.unix_date(day).cast("long") * 24 + datehour % 100).cast("long")
+
+
 def cumulative_snapshots(tweets: DataFrame, threshold: int = 3) -> DataFrame:
     """Running tag totals for every run, a run being each hour that has tweets.
 
     Work is proportional to the output: tweets are first reduced to (hour, tag)
-    counts, a running sum per tag gives the total from each hour the tag was
-    used, and each total is then carried over the runs up to the tag's next
-    use. The run list (one row per hour with data) is bounded by the length of
-    the time span, not by the data volume.
+    counts (combined map-side, so a hot tag or hour is one row per task before
+    the shuffle); a running sum per tag gives the total from each hour the tag
+    was used; each total is then carried over the run hours up to the tag's
+    next use. Hours are stepped as integers (hours since the epoch) and the
+    run labels come from the run table, which has one row per hour with data
+    (bounded by the time span; adaptive execution broadcasts it at run time
+    when it is small, and sort-merges otherwise).
     """
     hourly = hourly_hashtag_counts(tweets)
-    runs = tweets.select("datehour").distinct()
-    last_run = runs.agg(F.max("datehour").alias("last_run"))
+    runs = (
+        tweets.select("datehour").where(F.col("datehour").isNotNull()).distinct()
+        .select(epoch_hour(F.col("datehour")).alias("run_hour"),
+                F.col("datehour").cast("string").alias("run_ts"))
+    )
+    last_run = runs.agg(F.max("run_hour").alias("last_hour"))
 
     by_tag = Window.partitionBy("hashtag").orderBy("datehour")
     spans = (
@@ -75,15 +87,9 @@ def cumulative_snapshots(tweets: DataFrame, threshold: int = 3) -> DataFrame:
         .where(F.col("total") >= threshold)
         .join(F.broadcast(last_run), how="cross")
     )
-    start = datehour_wall_clock(F.col("datehour"))
-    stop = F.when(F.col("next_use").isNotNull(),
-                  F.timestamp_add("HOUR", F.lit(-1), datehour_wall_clock(F.col("next_use")))) \
-        .otherwise(datehour_wall_clock(F.col("last_run")))
+    stop = F.coalesce(epoch_hour(F.col("next_use")) - 1, F.col("last_hour"))
     hours = spans.select(
         "hashtag", "total",
-        F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 HOUR"))).alias("hour"),
-    ).select("hashtag", "total", F.date_format("hour", "yyyyMMddHH").cast("int").alias("run"))
-    return (
-        hours.join(runs.withColumnRenamed("datehour", "run"), "run", "left_semi")
-        .select(F.col("run").cast("string").alias("run_ts"), "hashtag", F.col("total").alias("counter"))
+        F.explode(F.sequence(epoch_hour(F.col("datehour")), stop)).alias("run_hour"),
     )
+    return hours.join(runs, "run_hour").select("run_ts", "hashtag", F.col("total").alias("counter"))
