@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tagpulse.functions.text import split_nonempty, strip_blanks
 from tagpulse.operators.hashtags import hashtag_counts, hashtag_occurrences
-from tagpulse.operators.ordering import bounded_broadcast, with_position
+from tagpulse.operators.ordering import BROADCAST_ROW_LIMIT, bounded_broadcast, with_position
 from tagpulse.operators.snapshots import hourly_runs, latest_write_per_run, rows_of_latest_run
 
 TEAM_LIST_COLUMNS = ["team_name", "rank", "division", "synonyms"]
@@ -33,20 +33,26 @@ def load_teams(team_list: DataFrame) -> DataFrame:
 
 
 def team_synonyms(team_list: DataFrame) -> DataFrame:
-    """(team_name, synonym) pairs: split on ';', trimmed, lower-cased, empties dropped, each once."""
-    return (
-        team_list.select("team_name", F.explode(F.split(F.col("synonyms"), ";")).alias("synonym"))
-        .select("team_name", F.lower(strip_blanks(F.col("synonym"))).alias("synonym"))
-        .where(F.col("synonym") != "")
-        .distinct()
-    )
+    """(team_name, synonym) pairs: split on ';', trimmed, lower-cased, empties dropped, each once.
+
+    Repeats are removed within each team's row (no shuffle); team names are unique.
+    """
+    cleaned = F.filter(
+        F.array_distinct(F.transform(F.split(F.col("synonyms"), ";"), lambda p: F.lower(strip_blanks(p)))),
+        lambda p: p != "")
+    return team_list.select("team_name", F.explode(cleaned).alias("synonym"))
 
 
-def _match(df: DataFrame, synonyms: DataFrame) -> DataFrame:
-    syn = bounded_broadcast(synonyms)
+def _match(df: DataFrame, synonyms: DataFrame, small: bool | None = None) -> DataFrame:
+    syn = bounded_broadcast(synonyms) if small is None else (F.broadcast(synonyms) if small else synonyms)
     return df.join(syn, F.lower(df["hashtag"]) == syn["synonym"]).drop("synonym")
 
 
+def team_list_is_small(team_list: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether the team list (and so its synonym pairs, a few per team) may be broadcast."""
+    return team_list.limit(max_rows + 1).count() <= max_rows
+
+
 def team_tag_matches(tweets: DataFrame, team_list: DataFrame) -> DataFrame:
     """Each tag's whole-table count attributed to every team listing it."""
     counts = hashtag_counts(tweets, 1)
@@ -62,11 +68,11 @@ def team_mentions_by_hour(tweets: DataFrame, team_list: DataFrame) -> DataFrame:
     )
 
 
-def _run_mentions(rows: DataFrame, team_list: DataFrame) -> DataFrame:
+def _run_mentions(rows: DataFrame, team_list: DataFrame, small: bool | None = None) -> DataFrame:
     """Sum of matching counters per (run_ts, team) from deduplicated snapshot rows."""
     rows = rows.where(F.col("hashtag") != "").withColumn("counter", F.coalesce("counter", F.lit(0)))
     return (
-        _match(rows, team_synonyms(team_list))
+        _match(rows, team_synonyms(team_list), small)
         .groupBy("run_ts", "team_name").agg(F.sum("counter").alias("mentions"))
     )
 
@@ -75,8 +81,10 @@ def team_ranking(snapshots: DataFrame, team_list: DataFrame) -> DataFrame:
     """Teams ranked by mentions in the latest hourly run; ties share a rank, unmentioned teams get 0."""
     latest = rows_of_latest_run(snapshots)
     run_label = latest.agg(F.max("run_ts").alias("run_ts"))
-    sums = _run_mentions(latest, team_list).drop("run_ts")
-    teams = bounded_broadcast(team_list.select("team_name"))
+    small = team_list_is_small(team_list)
+    sums = _run_mentions(latest, team_list, small).drop("run_ts")
+    names = team_list.select("team_name")
+    teams = F.broadcast(names) if small else names
     totals = (
         teams.join(sums, "team_name", "left")
         .select("team_name", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"))
@@ -95,8 +103,10 @@ def team_rank_history(snapshots: DataFrame, team_list: DataFrame) -> DataFrame:
     """
     rows = latest_write_per_run(hourly_runs(snapshots))
     runs = hourly_runs(snapshots).select("run_ts").distinct()
-    sums = _run_mentions(rows, team_list)
-    teams = bounded_broadcast(team_list.select("team_name").distinct())
+    small = team_list_is_small(team_list)
+    sums = _run_mentions(rows, team_list, small)
+    names = team_list.select("team_name")
+    teams = F.broadcast(names) if small else names
     grid = runs.crossJoin(teams)
     per_run = Window.partitionBy("run_ts").orderBy(F.col("mentions").desc())
     return (

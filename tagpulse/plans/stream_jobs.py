@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagpulse.session import ensure_utc, job_dir
 from tagpulse.sources import tables
+from tagpulse.sources.snapshots import read_snapshots, write_snapshot
 from tagpulse.streaming import feed_stream as FS
 
 FEED_GLOB = "feed_lines.parquet"
@@ -54,6 +55,24 @@ def late_data_recount_stream(spark: SparkSession, base: str, work: str | None =
     return FS.hourly_totals(spark, deltas)
 
 
+def feed_snapshot_run(spark: SparkSession, base: str, run_hour: int = 2027020800, threshold: int = 3,
+                      work: str | None = None, store: str | None = None) -> DataFrame:
+    """The hourly snapshot kept incrementally: stream new feed lines into per-batch deltas,
+    then total the deltas up to ``run_hour`` and store that run.
+
+    Each scheduled run only processes lines that arrived since the last one;
+    late tweets land in their own hour's delta and count from the next run on.
+    """
+    ensure_utc(spark)
+    work = work or job_dir(spark, "feed_snapshots")
+    store = store or os.path.join(work, "snapshots")
+    deltas = os.path.join(work, "deltas")
+    _run(FS.start_late_recount(_feed_stream(spark, base), deltas, os.path.join(work, "checkpoint")))
+    run_ts = str(run_hour)
+    write_snapshot(FS.snapshot_from_deltas(spark, deltas, run_hour, threshold), store, run_ts)
+    return read_snapshots(spark, store).where(F.col("run_ts") == run_ts)
+
+
 def closed_hours_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     ensure_utc(spark)
     work = work or job_dir(spark, "closed_hours")
@@ -104,6 +123,12 @@ SELECT datehour, hashtag, count(*)::BIGINT AS counter FROM occ
 WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY datehour, hashtag
 """
 
+FEED_SNAPSHOT_SQL = f"""
+SELECT hashtag, sum(counter)::BIGINT AS counter, '2027020800' AS run_ts
+FROM ({LATE_RECOUNT_SQL}) WHERE datehour <= 2027020800
+GROUP BY hashtag HAVING sum(counter) >= 3
+"""
+
 CLOSED_HOURS_STREAM_SQL = f"""
 WITH h AS (SELECT DISTINCT datehour FROM ({_FEED_TWEETS_SQL}))
 SELECT datehour FROM h WHERE datehour < (SELECT max(datehour) FROM h)
