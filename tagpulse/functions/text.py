@@ -47,6 +47,14 @@ def clean_token(col: Column) -> Column:
     return strip_blanks(F.translate(col, "[]", ""))
 
 
+def split_list_text(col: Column) -> Column:
+    """Pieces of a list rendered as text (``[[a], [b]]``) split at commas and cleaned.
+
+    For tables whose tags arrive as one text value; ``[]`` gives one empty piece.
+    """
+    return F.transform(F.split(col, ","), clean_token)
+
+
 def text_tokens(col: Column) -> Column:
     """Lower-cased word tokens of a text, for case-insensitive keyword matching."""
     return F.transform(F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0), lambda t: F.lower(t))

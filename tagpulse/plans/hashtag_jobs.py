@@ -50,9 +50,11 @@ def cumulative_snapshots(spark: SparkSession, base: str, threshold: int = 3,
                          store: str | None = None) -> DataFrame:
     """Rebuild the whole snapshot series: for every landed hour, running totals up to it."""
     store = store or job_dir(spark, "hashtag_snapshots")
-    series = H.cumulative_snapshots(_tags(spark, base), threshold)
+    # Materialised once in the checkpoint folder: the store is written from it and it is
+    # returned as is, instead of listing and reading back one folder per run.
+    series = H.cumulative_snapshots(_tags(spark, base), threshold).checkpoint(eager=True)
     write_snapshot_series(series, store)
-    return read_snapshots(spark, store).select("run_ts", "hashtag", "counter")
+    return series
 
 
 def explode_hashtags(spark: SparkSession, base: str) -> DataFrame:

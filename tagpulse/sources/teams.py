@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagpulse.schemas import TEAMS_SCHEMA
 
@@ -22,3 +22,15 @@ def write_table(df: DataFrame, table: str) -> None:
     """Replace the table's contents with ``df`` (columns matched by position)."""
     df.write.mode("overwrite").insertInto(table, overwrite=True)
     df.sparkSession.catalog.refreshTable(table)
+
+
+# The league's team file: no header; name, rank, division and ';'-separated synonyms
+# (the last field may be quoted).
+TEAM_FILE_SCHEMA = "team_name string, rank int, division string, synonyms string"
+
+
+def read_team_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read the headerless team CSV with a fixed schema; an empty synonym field reads as ''."""
+    raw = spark.read.schema(TEAM_FILE_SCHEMA).option("header", "false").option("quote", '"') \
+        .option("mode", "FAILFAST").csv(path)
+    return raw.withColumn("synonyms", F.coalesce(F.col("synonyms"), F.lit("")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import teams as TM
 from tagpulse.operators.hashtags import hashtag_counts
+from tagpulse.sources.teams import read_team_file
 
 from .golden import golden_posts, golden_teams
 
@@ -61,3 +62,15 @@ def test_forecast_matches_least_squares_line(spark):
     assert got["A"] == max(round(intercept), a_counts[-1])
     # B has mentions only in the last run: a flat history at 0 then 3.
     assert got["B"] >= 3
+
+
+def test_team_file_reads_quoted_last_field(spark, workdir):
+    # A small team file in the league's format; names are invented.
+    path = workdir + "/teams.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write('Harbor City,0,EAST,pats\nLake Town,0,NORTH,"packers;gopacksgo"\nNo Names,0,WEST,\n')
+    teams = {r["team_name"]: r for r in read_team_file(spark, path).collect()}
+    assert teams["Lake Town"]["synonyms"] == "packers;gopacksgo"
+    assert teams["No Names"]["synonyms"] == ""
+    loaded = {r["team_name"]: r["synonyms"] for r in TM.load_teams(read_team_file(spark, path)).collect()}
+    assert loaded == {"Harbor City": ["pats"], "Lake Town": ["packers", "gopacksgo"], "No Names": []}

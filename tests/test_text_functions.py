@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import (
-    clean_token, keyword_entries, keyword_phrases, matches_keywords, split_keep_inner, split_nonempty,
-    strip_blanks,
+    clean_token, keyword_entries, keyword_phrases, matches_keywords, split_keep_inner, split_list_text,
+    split_nonempty, strip_blanks,
 )
 
 
@@ -69,3 +69,8 @@ def test_keyword_match_laws(spark):
     assert base == _matches(spark, texts, "show halftime, KICKOFF")
     assert base == _matches(spark, texts, "halftime show, kickoff, kickoff")
     assert base == [0, 1, 3]
+
+
+def test_split_list_text(spark):
+    assert _one(spark, split_list_text, "[[a], [b]]") == ["a", "b"]
+    assert _one(spark, split_list_text, "[]") == [""]
