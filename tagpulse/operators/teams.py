@@ -77,22 +77,30 @@ def _run_mentions(rows: DataFrame, team_list: DataFrame, small: bool | None = No
     )
 
 
-def team_ranking(snapshots: DataFrame, team_list: DataFrame) -> DataFrame:
-    """Teams ranked by mentions in the latest hourly run; ties share a rank, unmentioned teams get 0."""
-    latest = rows_of_latest_run(snapshots)
-    run_label = latest.agg(F.max("run_ts").alias("run_ts"))
+def team_ranking(snapshots: DataFrame, team_list: DataFrame, run_ts: str | None = None) -> DataFrame:
+    """Teams ranked by mentions in one hourly run (the latest unless ``run_ts`` is given).
+
+    Ties share a rank; unmentioned teams get 0. Passing the run label lets the
+    run filter reach the snapshot scan.
+    """
+    if run_ts is None:
+        latest = rows_of_latest_run(snapshots)
+        label = latest.agg(F.max("run_ts").alias("run_ts"))
+    else:
+        latest = latest_write_per_run(hourly_runs(snapshots).where(F.col("run_ts") == run_ts))
+        label = None
     small = team_list_is_small(team_list)
     sums = _run_mentions(latest, team_list, small).drop("run_ts")
-    names = team_list.select("team_name")
-    teams = F.broadcast(names) if small else names
+    # At most one row per team: broadcast with the team list's bound.
     totals = (
-        teams.join(sums, "team_name", "left")
+        team_list.select("team_name").join(F.broadcast(sums) if small else sums, "team_name", "left")
         .select("team_name", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"))
     )
     # One row per team, and the team table is size-checked above: a single ranking window is bounded.
-    ranked = totals.withColumn("rank", F.rank().over(Window.orderBy(F.col("mentions").desc())))
-    return ranked.join(F.broadcast(run_label), how="cross").select(
-        "team_name", "mentions", F.col("rank").cast("int").alias("rank"), "run_ts")
+    ranked = totals.withColumn("rank", F.rank().over(Window.orderBy(F.col("mentions").desc())).cast("int"))
+    if label is None:
+        return ranked.withColumn("run_ts", F.lit(run_ts).cast("string"))
+    return ranked.join(F.broadcast(label), how="cross").select("team_name", "mentions", "rank", "run_ts")
 
 
 def team_rank_history(snapshots: DataFrame, team_list: DataFrame) -> DataFrame:

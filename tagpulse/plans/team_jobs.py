@@ -52,7 +52,7 @@ def team_ranking_run(spark: SparkSession, base: str, store: str | None = None) -
     store = store or job_dir(spark, "team_ranks")
     snapshots = _snapshots(spark, base)
     run_ts = latest_run_label(snapshots).first()["latest_run"]
-    ranked = TM.team_ranking(snapshots, tables.team_list(spark, base))
+    ranked = TM.team_ranking(snapshots, tables.team_list(spark, base), run_ts)
     (ranked.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_ts").parquet(store))
     return (spark.read.schema("team_name string, mentions bigint, rank int, run_ts string")
