@@ -84,7 +84,8 @@ def top_hashtags(snapshots: DataFrame, k: int = 10) -> DataFrame:
 def trending_hashtags(snapshots: DataFrame, k: int = 10) -> DataFrame:
     """Tags whose count grew most from their own previous run into the latest run."""
     trend = hashtag_trend(snapshots)
-    latest = trend.agg(F.max("run_ts").alias("latest_run"))
+    # Deduplication keeps every (hashtag, run) pair, so the latest run is read off the labels alone.
+    latest = hourly_runs(snapshots).where(F.col("hashtag") != "").agg(F.max("run_ts").alias("latest_run"))
     grown = (
         trend.join(F.broadcast(latest), trend["run_ts"] == latest["latest_run"], "left_semi")
         .where(F.col("delta").isNotNull())
