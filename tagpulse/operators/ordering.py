@@ -1,15 +1,19 @@
 """Distributed ordering helpers: 1-based positions without a single-partition window.
 
 A global ``row_number()`` pulls every row into one task. Instead the frame is
-range-partitioned by the sort keys, each partition's size is counted, and the
-running offsets of the (few) partitions are broadcast back, so each row's
-position is its partition's offset plus its place inside the partition.
+range-partitioned by the sort keys and checkpointed, each partition's size is
+counted, and the running offsets of the (few) partitions are broadcast back, so
+each row's position is its partition's offset plus its place inside the
+partition. The checkpoint fixes the partitions, so a recomputed task (after a
+lost executor) sees exactly the rows the counts were taken from.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tagpulse.session import checkpoint_root
+
 # Row-count bound under which a dimension-sized side may be broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -26,8 +30,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order`` (keys should make the order total)."""
+    checkpoint_root(df.sparkSession)
     tagged = (
-        df.orderBy(*order)
+        df.orderBy(*order).checkpoint(eager=True)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
