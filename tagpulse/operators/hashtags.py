@@ -93,3 +93,21 @@ def cumulative_snapshots(tweets: DataFrame, threshold: int = 3) -> DataFrame:
         F.explode(F.sequence(epoch_hour(F.col("datehour")), stop)).alias("run_hour"),
     )
     return hours.join(runs, "run_hour").select("run_ts", "hashtag", F.col("total").alias("counter"))
+
+
+def hashtag_surges(tweets: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Each (hour, tag) with uses, against the tag's average hourly uses over the preceding
+    ``window_hours`` hours (quiet hours count as 0).
+
+    ``ratio`` is uses over that average, null when the tag was not used in the window;
+    a large ratio marks a sudden surge (a score, an upset, a halftime show). The window
+    runs over per-hour counts of one tag, so it is bounded by the span, not by the data.
+    """
+    hourly = hourly_hashtag_counts(tweets).withColumn("_h", epoch_hour(F.col("datehour")))
+    trailing = Window.partitionBy("hashtag").orderBy("_h").rangeBetween(-window_hours, -1)
+    avg = F.coalesce(F.sum("counter").over(trailing), F.lit(0)) / F.lit(float(window_hours))
+    return (
+        hourly.withColumn("trailing_avg", avg)
+        .select("datehour", "hashtag", F.col("counter").alias("uses"), "trailing_avg",
+                F.when(F.col("trailing_avg") > 0, F.col("counter") / F.col("trailing_avg")).alias("ratio"))
+    )

@@ -69,6 +69,11 @@ def untagged_post_count(spark: SparkSession, base: str) -> DataFrame:
     return H.untagged_post_count(tables.tweets(spark, base, ["entities"]))
 
 
+def hashtag_surges(spark: SparkSession, base: str, window_hours: int = 24) -> DataFrame:
+    """Hourly tag uses against each tag's trailing average, to spot surges during games."""
+    return H.hashtag_surges(_tags(spark, base), window_hours)
+
+
 def approx_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
     return _approx_top(_tags(spark, base))
 
@@ -131,6 +136,21 @@ FROM runs r JOIN hourly h ON h.datehour <= r.run
 GROUP BY r.run, h.hashtag HAVING sum(h.c) >= 3
 """
 
+HASHTAG_SURGES_SQL = f"""
+WITH hourly AS (
+    SELECT datehour, hashtag, count(*) AS uses,
+           (epoch(strptime(CAST(datehour AS VARCHAR), '%Y%m%d%H')) // 3600)::BIGINT AS h
+    FROM ({_OCCURRENCES_SQL}) GROUP BY datehour, hashtag)
+SELECT datehour, hashtag, uses::BIGINT AS uses,
+       coalesce(sum(uses) OVER (PARTITION BY hashtag ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0)
+           / 24.0 AS trailing_avg,
+       CASE WHEN coalesce(sum(uses) OVER (PARTITION BY hashtag ORDER BY h
+                                          RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) > 0
+            THEN uses / (sum(uses) OVER (PARTITION BY hashtag ORDER BY h
+                                         RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING) / 24.0) END AS ratio
+FROM hourly
+"""
+
 EXPLODED_HASHTAGS_SQL = """
 SELECT id, datehour, (generate_subscripts(entities.hashtags, 1) - 1)::INTEGER AS pos,
        unnest(entities.hashtags).text AS hashtag
