@@ -1,7 +1,7 @@
 """Text splitting and keyword matching as built-in column expressions.
 
-Splitting follows the classic Java ``String.split`` contract that feed tools
-were written against: leading and inner empty pieces are kept, trailing empty
+Splitting follows the rules of Java's ``String.split``, which feed tools were
+written against: leading and inner empty pieces are kept, trailing empty
 pieces are dropped, and a non-empty text made only of separators gives no
 pieces at all. Spark's ``split`` keeps trailing empties, so the trailing run of
 separators is removed first.
