@@ -23,10 +23,17 @@ def _newest_first() -> list[Column]:
 
 
 def latest_write_per_run(snapshots: DataFrame) -> DataFrame:
-    """One row per (hashtag, run_ts): the latest write, ties to the larger counter."""
-    w = Window.partitionBy("hashtag", "run_ts").orderBy(
-        F.col("written_at").desc(), F.col("counter").desc_nulls_last())
-    return snapshots.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    """One row per (hashtag, run_ts): the latest write, ties to the larger counter.
+
+    An aggregate rather than a window: the maximum of (written_at, counter) is
+    combined map-side, so a group written many times never lands whole in one
+    task. Struct ordering puts a null counter below any number, as wanted.
+    """
+    return (
+        snapshots.groupBy("hashtag", "run_ts")
+        .agg(F.max(F.struct("written_at", "counter")).alias("_w"))
+        .select("hashtag", "run_ts", F.col("_w.counter").alias("counter"), F.col("_w.written_at").alias("written_at"))
+    )
 
 
 def latest_versions(snapshots: DataFrame, versions: int = 3) -> DataFrame:
