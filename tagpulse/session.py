@@ -44,16 +44,28 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a fresh local one if unset."""
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_CONF, None) or _context_checkpoint_dir(spark)
     if not root:
         root = tempfile.mkdtemp(prefix="tagpulse-ckpt-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set(_CHECKPOINT_CONF, root)
+        except Exception:
+            pass
+    try:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass
     return root
 
 
