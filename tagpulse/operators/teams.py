@@ -49,8 +49,13 @@ def _match(df: DataFrame, synonyms: DataFrame, small: bool | None = None) -> Dat
 
 
 def team_list_is_small(team_list: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether the team list (and so its synonym pairs, a few per team) may be broadcast."""
-    return team_list.limit(max_rows + 1).count() <= max_rows
+    """Whether both the team rows and their synonym pieces are at most ``max_rows``,
+    so that either may be broadcast. One pass over the team list."""
+    sizes = team_list.agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.coalesce(F.sum(F.size(F.split(F.col("synonyms"), ";"))), F.lit(0)).alias("pieces"),
+    ).first()
+    return sizes["teams"] <= max_rows and sizes["pieces"] <= max_rows
 
 
 def team_tag_matches(tweets: DataFrame, team_list: DataFrame) -> DataFrame:
