@@ -33,15 +33,18 @@ def hashtag_counter_run(spark: SparkSession, base: str, run_ts: str = "202702150
 
 
 def hourly_snapshot_run(spark: SparkSession, base: str, run_hour: int = 2027020800,
-                        threshold: int = 3, store: str | None = None) -> DataFrame:
+                        threshold: int = 3, store: str | None = None, table: str | None = None) -> DataFrame:
     """The hourly job: count over all hours up to ``run_hour`` and store that run's snapshot.
 
-    The hour bound is a filter on the table's partition key, so hours after the
-    run are skipped at the scan (partition or row-group pruning).
+    ``table`` names a catalog table partitioned by ``datehour`` (the landed
+    hours attached so far); without it the stored tweets table is read. The
+    hour bound is a filter on the partition key, so later hours are skipped at
+    the scan (partition pruning, or row-group pruning for a plain file).
     """
     store = store or job_dir(spark, "hashtag_snapshots")
     run_ts = str(run_hour)
-    landed = _tags(spark, base).where(F.col("datehour") <= run_hour)
+    source = spark.table(table).select(*TAG_COLUMNS) if table else _tags(spark, base)
+    landed = source.where(F.col("datehour") <= run_hour)
     write_snapshot(H.hashtag_counts(landed, threshold), store, run_ts)
     return read_snapshots(spark, store).where(F.col("run_ts") == run_ts)
 
