@@ -56,19 +56,22 @@ def late_data_recount_stream(spark: SparkSession, base: str, work: str | None =
 
 
 def feed_snapshot_run(spark: SparkSession, base: str, run_hour: int = 2027020800, threshold: int = 3,
-                      work: str | None = None, store: str | None = None) -> DataFrame:
-    """The hourly snapshot kept incrementally: stream new feed lines into per-batch deltas,
-    then total the deltas up to ``run_hour`` and store that run.
+                      list_name: str = "main", work: str | None = None) -> DataFrame:
+    """The hourly job kept incrementally: land new feed lines that match the keyword list and
+    record their (hour, tag) count deltas in the same streaming pass, then total the
+    deltas up to ``run_hour`` and store that run's snapshot.
 
-    Each scheduled run only processes lines that arrived since the last one;
-    late tweets land in their own hour's delta and count from the next run on.
+    A scheduled run only reads lines that arrived since the previous one; a late
+    tweet lands in its own hour and counts from the next run on.
     """
     ensure_utc(spark)
     work = work or job_dir(spark, "feed_snapshots")
-    store = store or os.path.join(work, "snapshots")
     deltas = os.path.join(work, "deltas")
-    _run(FS.start_late_recount(_feed_stream(spark, base), deltas, os.path.join(work, "checkpoint")))
+    keywords = tables.track_list(spark, base, list_name)
+    _run(FS.start_ingest(_feed_stream(spark, base), keywords, os.path.join(work, "landing"),
+                         os.path.join(work, "ledger"), os.path.join(work, "checkpoint"), deltas_root=deltas))
     run_ts = str(run_hour)
+    store = os.path.join(work, "snapshots")
     write_snapshot(FS.snapshot_from_deltas(spark, deltas, run_hour, threshold), store, run_ts)
     return read_snapshots(spark, store).where(F.col("run_ts") == run_ts)
 
@@ -123,11 +126,6 @@ SELECT datehour, hashtag, count(*)::BIGINT AS counter FROM occ
 WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY datehour, hashtag
 """
 
-FEED_SNAPSHOT_SQL = f"""
-SELECT hashtag, sum(counter)::BIGINT AS counter, '2027020800' AS run_ts
-FROM ({LATE_RECOUNT_SQL}) WHERE datehour <= 2027020800
-GROUP BY hashtag HAVING sum(counter) >= 3
-"""
 
 CLOSED_HOURS_STREAM_SQL = f"""
 WITH h AS (SELECT DISTINCT datehour FROM ({_FEED_TWEETS_SQL}))
@@ -150,3 +148,16 @@ WHERE tokens IS NOT NULL AND EXISTS (
     SELECT 1 FROM entries e
     WHERE NOT EXISTS (SELECT 1 FROM words w WHERE w.entry = e.entry AND NOT list_contains(t.tokens, w.w)))
 """
+
+MAIN_LIST_SNAPSHOT_SQL = f"""
+WITH landed AS ({MAIN_LIST_INGEST_SQL}),
+ok AS (
+    SELECT datehour, value FROM landed
+    WHERE json_type(value, '$.entities') = 'OBJECT' AND json_type(value, '$.entities.urls') = 'ARRAY'
+      AND json_type(value, '$.entities.user_mentions') = 'ARRAY'
+      AND json_type(value, '$.entities.hashtags') = 'ARRAY'),
+occ AS (SELECT datehour, unnest(json_extract_string(value, '$.entities.hashtags[*].text')) AS hashtag FROM ok)
+SELECT hashtag, count(*)::BIGINT AS counter, '2027020800' AS run_ts FROM occ
+WHERE hashtag IS NOT NULL AND hashtag <> '' AND datehour <= 2027020800
+GROUP BY hashtag HAVING count(*) >= 3
+"""
