@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from tagpulse.operators.hashtags import hashtag_occurrences
+from tagpulse.session import checkpoint_root
 
 SUMMARY_SCHEMA = "hashtag string, est bigint, n bigint"
 
@@ -44,14 +45,16 @@ def _misra_gries(k: int):
 def approx_top_hashtags(tweets: DataFrame, k: int = 2000, report: int = 20,
                         min_share: float = 0.01) -> DataFrame:
     """Up to ``report`` tags with estimated counts, among those estimated above ``min_share`` of N."""
+    checkpoint_root(tweets.sparkSession)
     occ = hashtag_occurrences(tweets).select("hashtag")
-    summaries = occ.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("hashtag").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    total = merged.agg(F.sum("n").alias("_total"))
-    tags = merged.where(F.col("hashtag").isNotNull())
+    # The summaries are small (at most k rows per partition) and are read twice: for the
+    # occurrence total and for the report. They are checkpointed so the scan runs once.
+    summaries = occ.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA).checkpoint(eager=True)
+    total = summaries.agg(F.sum("n")).first()[0] or 0
+    merged = summaries.groupBy("hashtag").agg(F.sum("est").alias("est"))
     return (
-        tags.join(F.broadcast(total), how="cross")
-        .where(F.col("est") >= F.col("_total") * min_share)
+        merged.where(F.col("hashtag").isNotNull())
+        .where(F.col("est") >= F.lit(total * min_share))
         .orderBy(F.col("est").desc(), F.col("hashtag").asc()).limit(report)
         .select("hashtag", F.col("est").cast("bigint").alias("est_counter"))
     )

@@ -77,7 +77,7 @@ def cumulative_snapshots(tweets: DataFrame, threshold: int = 3) -> DataFrame:
         .select(epoch_hour(F.col("datehour")).alias("run_hour"),
                 F.col("datehour").cast("string").alias("run_ts"))
     )
-    last_run = runs.agg(F.max("run_hour").alias("last_hour"))
+    last_hour = tweets.agg(F.max(epoch_hour(F.col("datehour")))).first()[0]
 
     by_tag = Window.partitionBy("hashtag").orderBy("datehour")
     spans = (
@@ -85,9 +85,8 @@ def cumulative_snapshots(tweets: DataFrame, threshold: int = 3) -> DataFrame:
         .withColumn("total", F.sum("counter").over(by_tag.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next_use", F.lead("datehour").over(by_tag))
         .where(F.col("total") >= threshold)
-        .join(F.broadcast(last_run), how="cross")
     )
-    stop = F.coalesce(epoch_hour(F.col("next_use")) - 1, F.col("last_hour"))
+    stop = F.coalesce(epoch_hour(F.col("next_use")) - 1, F.lit(last_hour).cast("long"))
     hours = spans.select(
         "hashtag", "total",
         F.explode(F.sequence(epoch_hour(F.col("datehour")), stop)).alias("run_hour"),

@@ -19,11 +19,8 @@ def landed_hours(tweets: DataFrame) -> DataFrame:
 def closed_hours(tweets: DataFrame) -> DataFrame:
     """Hours with a later hour present: every hour but the last is closed, gaps notwithstanding."""
     hours = landed_hours(tweets)
-    last = hours.agg(F.max("datehour").alias("_last"))
-    return (
-        hours.join(F.broadcast(last), how="cross")
-        .where(F.col("datehour") < F.col("_last")).select("datehour")
-    )
+    last = tweets.agg(F.max("datehour")).first()[0]
+    return hours.where(F.col("datehour") < F.lit(last))
 
 
 def ready_hours(tweets: DataFrame) -> DataFrame:

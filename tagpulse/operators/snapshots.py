@@ -121,10 +121,12 @@ def published_rows(snapshots: DataFrame) -> DataFrame:
 def relative_scale(snapshots: DataFrame) -> DataFrame:
     """Each published count against the largest one, as a bar width in [0, 1]."""
     rows = published_rows(snapshots)
-    largest = rows.agg(F.max("counter").alias("max_counter"))
-    return rows.join(F.broadcast(largest), how="cross").select(
-        "hashtag", "counter", "run_ts", "max_counter",
-        F.when(F.col("max_counter") != 0, F.col("counter") / F.col("max_counter")).alias("ratio"),
+    largest = snapshots.where((F.col("hashtag") != "") & F.col("counter").isNotNull()) \
+        .agg(F.max("counter")).first()[0]
+    max_counter = F.lit(largest).cast("bigint")
+    return rows.select(
+        "hashtag", "counter", "run_ts", max_counter.alias("max_counter"),
+        F.when(max_counter != 0, F.col("counter") / max_counter).alias("ratio"),
     )
 
 

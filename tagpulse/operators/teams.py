@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tagpulse.functions.text import split_nonempty, strip_blanks
 from tagpulse.operators.hashtags import hashtag_counts, hashtag_occurrences
 from tagpulse.operators.ordering import BROADCAST_ROW_LIMIT, bounded_broadcast, with_position
-from tagpulse.operators.snapshots import hourly_runs, latest_write_per_run, rows_of_latest_run
+from tagpulse.operators.snapshots import hourly_runs, latest_run_label, latest_write_per_run
 
 TEAM_LIST_COLUMNS = ["team_name", "rank", "division", "synonyms"]
 
@@ -89,11 +89,8 @@ def team_ranking(snapshots: DataFrame, team_list: DataFrame, run_ts: str | None
     run filter reach the snapshot scan.
     """
     if run_ts is None:
-        latest = rows_of_latest_run(snapshots)
-        label = latest.agg(F.max("run_ts").alias("run_ts"))
-    else:
-        latest = latest_write_per_run(hourly_runs(snapshots).where(F.col("run_ts") == run_ts))
-        label = None
+        run_ts = latest_run_label(snapshots).first()["latest_run"]
+    latest = latest_write_per_run(hourly_runs(snapshots).where(F.col("run_ts") == run_ts))
     small = team_list_is_small(team_list)
     sums = _run_mentions(latest, team_list, small).drop("run_ts")
     # At most one row per team: broadcast with the team list's bound.
@@ -103,24 +100,32 @@ def team_ranking(snapshots: DataFrame, team_list: DataFrame, run_ts: str | None
     )
     # One row per team, and the team table is size-checked above: a single ranking window is bounded.
     ranked = totals.withColumn("rank", F.rank().over(Window.orderBy(F.col("mentions").desc())).cast("int"))
-    if label is None:
-        return ranked.withColumn("run_ts", F.lit(run_ts).cast("string"))
-    return ranked.join(F.broadcast(label), how="cross").select("team_name", "mentions", "rank", "run_ts")
+    return ranked.withColumn("run_ts", F.lit(run_ts).cast("string"))
+
+
+def _text_array(values: list[str]):
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>") if values \
+        else F.array().cast("array<string>")
 
 
 def team_rank_history(snapshots: DataFrame, team_list: DataFrame) -> DataFrame:
     """Every team's mentions and rank in every hourly run.
 
-    The output is, by definition, one row per (run, team), so runs are paired
-    with the size-checked team table; each pair is an output row.
+    The output is, by definition, one row per (run, team). Each run row is
+    expanded over the team names when the team list is of checked small size;
+    otherwise each team row is expanded over the run labels (one per hour of
+    the span). Either way every generated row is an output row.
     """
     rows = latest_write_per_run(hourly_runs(snapshots))
     runs = hourly_runs(snapshots).select("run_ts").distinct()
     small = team_list_is_small(team_list)
     sums = _run_mentions(rows, team_list, small)
-    names = team_list.select("team_name")
-    teams = F.broadcast(names) if small else names
-    grid = runs.crossJoin(teams)
+    if small:
+        names = sorted(r["team_name"] for r in team_list.select("team_name").collect())
+        grid = runs.select("run_ts", F.explode(_text_array(names)).alias("team_name"))
+    else:
+        labels = sorted(r["run_ts"] for r in runs.collect())
+        grid = team_list.select(F.explode(_text_array(labels)).alias("run_ts"), "team_name")
     per_run = Window.partitionBy("run_ts").orderBy(F.col("mentions").desc())
     return (
         grid.join(sums, ["run_ts", "team_name"], "left")
