@@ -124,7 +124,9 @@ def team_rank_history(snapshots: DataFrame, team_list: DataFrame) -> DataFrame:
         names = sorted(r["team_name"] for r in team_list.select("team_name").collect())
         grid = runs.select("run_ts", F.explode(_text_array(names)).alias("team_name"))
     else:
-        labels = sorted(r["run_ts"] for r in runs.collect())
+        labels = sorted(r["run_ts"] for r in runs.limit(BROADCAST_ROW_LIMIT + 1).collect())
+        if len(labels) > BROADCAST_ROW_LIMIT:
+            raise ValueError("both the team list and the run list exceed the expansion bound")
         grid = team_list.select(F.explode(_text_array(labels)).alias("run_ts"), "team_name")
     per_run = Window.partitionBy("run_ts").orderBy(F.col("mentions").desc())
     return (
