@@ -33,10 +33,9 @@ def ingest_feed(spark: SparkSession, base: str, list_name: str, work: str | None
     ensure_utc(spark)
     work = work or job_dir(spark, f"ingest_{list_name}")
     keywords = tables.track_list(spark, base, list_name)
-    ledger = os.path.join(work, "ledger")
-    _run(FS.start_ingest(_feed_stream(spark, base), keywords, os.path.join(work, "landing"), ledger,
-                         os.path.join(work, "checkpoint")))
-    return FS.read_ledger(spark, ledger)
+    ledger, landing = os.path.join(work, "ledger"), os.path.join(work, "landing")
+    _run(FS.start_ingest(_feed_stream(spark, base), keywords, landing, ledger, os.path.join(work, "checkpoint")))
+    return FS.read_landed_lines(spark, landing, ledger)
 
 
 def ingest_feed_hourly(spark: SparkSession, base: str) -> DataFrame:
