@@ -52,9 +52,24 @@ def hour_path(ms: Column, zone: str = "Europe/Berlin") -> Column:
     return F.date_format(local, "yyyy/MM/dd/HH")
 
 
+def _key_day(datehour: Column) -> Column:
+    """The day of a ``yyyyMMddHH`` key; null for a malformed key (no error is raised)."""
+    return F.try_to_date((datehour / 100).cast("int").cast("string"), "yyyyMMdd")
+
+
+def _key_hour(datehour: Column) -> Column:
+    hour = datehour % 100
+    return F.when((hour >= 0) & (hour <= 23), hour)
+
+
 def datehour_wall_clock(datehour: Column) -> Column:
-    """A ``yyyyMMddHH`` key back to its hour as ``TIMESTAMP_NTZ``."""
-    return F.to_timestamp_ntz(datehour.cast("string"), F.lit("yyyyMMddHH"))
+    """A ``yyyyMMddHH`` key back to its hour as ``TIMESTAMP_NTZ``; null if malformed."""
+    return F.timestamp_add("HOUR", _key_hour(datehour), _key_day(datehour).cast("timestamp_ntz"))
+
+
+def epoch_hour(datehour: Column) -> Column:
+    """Hours since the epoch of a ``yyyyMMddHH`` key, by date arithmetic (no time zone involved)."""
+    return (F.unix_date(_key_day(datehour)).cast("long") * 24 + _key_hour(datehour)).cast("long")
 
 
 def datehour_plus(datehour: Column, hours: int) -> Column:

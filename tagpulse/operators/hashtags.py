@@ -8,7 +8,9 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+from tagpulse.functions.time import epoch_hour
 
 
 
@@ -53,12 +55,6 @@ def untagged_post_count(tweets: DataFrame) -> DataFrame:
         .cast("bigint").alias("counter"))
 
 
-def epoch_hour(datehour: Column) -> Column:
-    """Hours since the epoch of a ``yyyyMMddHH`` key, by date arithmetic (no time zone involved)."""
-    day = F.to_date((datehour / 100).cast("int").cast("string"), "yyyyMMdd")
-    return (F.unix_date(day).cast("long") * 24 + datehour % 100).cast("long")
-
-
 def cumulative_snapshots(tweets: DataFrame, threshold: int = 3) -> DataFrame:
     """Running tag totals for every run, a run being each hour that has tweets.
 

@@ -7,7 +7,8 @@ import datetime
 from pyspark.sql import functions as F
 
 from tagpulse.functions.time import (
-    datehour_from_millis, datehour_from_ts, datehour_plus, header_millis, hour_path, parse_created_at,
+    datehour_from_millis, datehour_from_ts, datehour_plus, epoch_hour, header_millis, hour_path,
+    parse_created_at,
 )
 
 
@@ -46,3 +47,10 @@ def test_header_millis_rejects_non_numbers(spark):
 def test_next_hour_crosses_year_end(spark):
     df = spark.createDataFrame([(2026123123,), (2027022823,)], "h int")
     assert [r[0] for r in df.select(datehour_plus(F.col("h"), 1)).collect()] == [2027010100, 2027030100]
+
+
+def test_malformed_hour_keys_give_null(spark):
+    df = spark.createDataFrame([(2027023000,), (2027020824,), (2027020823,)], "h int")
+    got = [tuple(r) for r in df.select(datehour_plus(F.col("h"), 1), epoch_hour(F.col("h"))).collect()]
+    assert got[0] == (None, None) and got[1] == (None, None)
+    assert got[2][0] == 2027020900
