@@ -25,9 +25,15 @@ def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+# Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999-12-31: the timestamp range.
+_MIN_MILLIS = -62135596800000
+_MAX_MILLIS = 253402300799999
+
+
 def utc_wall_clock(ms: Column) -> Column:
-    """Epoch milliseconds to the UTC wall-clock time as ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch milliseconds to the UTC wall-clock time as ``TIMESTAMP_NTZ``; null outside the range."""
+    in_range = ms.between(_MIN_MILLIS, _MAX_MILLIS)
+    return F.when(in_range, F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
 
 
 def header_millis(headers: Column, key: str = "timestamp") -> Column:

@@ -38,10 +38,13 @@ def test_summer_time_folder_versus_fixed_offset(spark):
 
 def test_header_millis_rejects_non_numbers(spark):
     headers = ['{"timestamp": "1793491206153"}', '{"timestamp": null}', '{"host": "a"}',
-               '{"timestamp": "soon"}', '{"timestamp": 1793491206153}', "not json"]
+               '{"timestamp": "soon"}', '{"timestamp": 1793491206153}', "not json",
+               '{"timestamp": "9223372036854775807"}']
     df = spark.createDataFrame([(h,) for h in headers], "headers string")
     got = [r[0] for r in df.select(header_millis(F.col("headers"))).collect()]
-    assert got == [1793491206153, None, None, None, 1793491206153, None]
+    assert got == [1793491206153, None, None, None, 1793491206153, None, 9223372036854775807]
+    keys = [r[0] for r in df.select(datehour_from_millis(header_millis(F.col("headers")))).collect()]
+    assert keys[0] == 2026110101 and keys[-1] is None
 
 
 def test_next_hour_crosses_year_end(spark):
