@@ -53,9 +53,10 @@ def cumulative_snapshots(spark: SparkSession, base: str, threshold: int = 3,
                          store: str | None = None) -> DataFrame:
     """Rebuild the whole snapshot series: for every landed hour, running totals up to it."""
     store = store or job_dir(spark, "hashtag_snapshots")
-    # Materialised once in the checkpoint folder: the store is written from it and it is
-    # returned as is, instead of listing and reading back one folder per run.
-    series = H.cumulative_snapshots(_tags(spark, base), threshold).checkpoint(eager=True)
+    # The series is a deterministic function of the tweets: the rows returned are recomputed
+    # from the same plan rather than listed and read back from one folder per run (which
+    # measured slower than recomputing, and than checkpointing).
+    series = H.cumulative_snapshots(_tags(spark, base), threshold)
     write_snapshot_series(series, store)
     return series
 
