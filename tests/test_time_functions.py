@@ -37,6 +37,7 @@ def test_summer_time_folder_versus_fixed_offset(spark):
 
 
 def test_header_millis_rejects_non_numbers(spark):
+    # Header objects made up for the test.
     headers = ['{"timestamp": "1793491206153"}', '{"timestamp": null}', '{"host": "a"}',
                '{"timestamp": "soon"}', '{"timestamp": 1793491206153}', "not json",
                '{"timestamp": "9223372036854775807"}']
