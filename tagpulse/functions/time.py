@@ -21,10 +21,6 @@ def parse_created_at(col: Column) -> Column:
     return F.when(rest != "", F.try_to_timestamp(rest, F.lit(CREATED_AT_FORMAT)))
 
 
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 # Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999-12-31: the timestamp range.
 _MIN_MILLIS = -62135596800000
 _MAX_MILLIS = 253402300799999

@@ -22,8 +22,3 @@ def export_ordered_json(df: DataFrame, order: list[Column], path: str,
     (positioned.sortWithinPartitions("position").select(*fields)
      .write.mode("overwrite").option("ignoreNullFields", str(not keep_nulls).lower()).json(path))
     return positioned.select("position", *fields)
-
-
-def read_export_lines(spark, path: str) -> DataFrame:
-    """The exported lines with their file name, for checking order and content."""
-    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file"), "value")
