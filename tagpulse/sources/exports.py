@@ -9,7 +9,7 @@ lines in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame
 
 from tagpulse.operators.ordering import with_position
 
