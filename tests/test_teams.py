@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import teams as TM
 from tagpulse.operators.hashtags import hashtag_counts
+from tagpulse.operators.snapshots import hourly_runs
+from tagpulse.sources import tables
 from tagpulse.sources.teams import read_team_file
 
 from .golden import golden_posts, golden_teams
@@ -74,3 +76,16 @@ def test_team_file_reads_quoted_last_field(spark, workdir):
     assert teams["No Names"]["synonyms"] == ""
     loaded = {r["team_name"]: r["synonyms"] for r in TM.load_teams(read_team_file(spark, path)).collect()}
     assert loaded == {"Harbor City": ["pats"], "Lake Town": ["packers", "gopacksgo"], "No Names": []}
+
+
+def test_forecast_beats_last_value_on_held_out_run(spark, medium):
+    snaps = tables.hashtag_snapshots(spark, medium, ["hashtag", "counter", "run_ts", "written_at"])
+    teams = tables.team_list(spark, medium)
+    last = hourly_runs(snaps).agg(F.max("run_ts")).first()[0]
+    actual = {r["team_name"]: r["mentions"]
+              for r in TM.team_rank_history(snaps, teams).where(F.col("run_ts") == last).collect()}
+    forecast = {r["team_name"]: (r["forecast_mentions"], r["last_mentions"])
+                for r in TM.mention_forecast(snaps.where(F.col("run_ts") != last), teams).collect()}
+    forecast_error = sum(abs(forecast[t][0] - a) for t, a in actual.items())
+    naive_error = sum(abs(forecast[t][1] - a) for t, a in actual.items())
+    assert forecast_error < naive_error
