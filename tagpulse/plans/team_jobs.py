@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagpulse.operators import teams as TM
 from tagpulse.operators.snapshots import latest_run_label
-from tagpulse.session import job_dir
+from tagpulse.session import job_dir, table_name_for
 from tagpulse.sources import tables
 from tagpulse.sources.exports import export_ordered_json
 from tagpulse.sources.teams import ensure_table, write_table
 
-_SAFE_NAME = re.compile(r"[^A-Za-z0-9_]")
-
-
-def _table_name(prefix: str, folder: str) -> str:
-    return f"{prefix}_{_SAFE_NAME.sub('_', os.path.basename(folder))}"
-
-
 def _snapshots(spark: SparkSession, base: str) -> DataFrame:
     return tables.hashtag_snapshots(spark, base, ["hashtag", "counter", "run_ts", "written_at"])
 
@@ -29,7 +19,7 @@ def load_team_list(spark: SparkSession, base: str, location: str | None = None,
                    table: str | None = None) -> DataFrame:
     """Load the team file into the teams table (created if missing, contents replaced)."""
     location = location or job_dir(spark, "teams")
-    table = table or _table_name("teams", location)
+    table = table or table_name_for("teams", location)
     ensure_table(spark, table, location)
     write_table(TM.load_teams(tables.team_list(spark, base)), table)
     return spark.table(table)

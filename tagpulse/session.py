@@ -9,6 +9,7 @@ private folder and set it.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -73,3 +74,8 @@ def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), "tagpulse", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def table_name_for(prefix: str, folder: str) -> str:
+    """A catalog table name tied to one job folder, so runs never collide."""
+    return f"{prefix}_{re.sub(r'[^A-Za-z0-9_]', '_', os.path.basename(folder.rstrip('/')))}"
