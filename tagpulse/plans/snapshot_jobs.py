@@ -79,7 +79,7 @@ SCAN_SNAPSHOTS_SQL = "SELECT hashtag, counter, run_ts FROM hashtag_snapshots"
 DISTINCT_SNAPSHOT_ROWS_SQL = "SELECT DISTINCT hashtag, counter, run_ts FROM hashtag_snapshots"
 
 NEWEST_SNAPSHOT_ROWS_SQL = f"""
-SELECT hashtag, version, run_ts, counter, written_at FROM (
+SELECT hashtag, version, run_ts, counter, timezone('UTC', written_at) AS written_at FROM (
     SELECT hashtag, run_ts, counter, written_at,
            row_number() OVER (PARTITION BY hashtag
                               ORDER BY run_ts DESC, written_at DESC, counter DESC NULLS LAST)::INTEGER AS version
