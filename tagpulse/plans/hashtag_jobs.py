@@ -2,7 +2,9 @@
 
 Each job takes the session and the folder holding the input tables (``base``)
 and returns a DataFrame; jobs that store results write them under a fresh
-folder of the session's shared checkpoint root and return what they stored.
+folder of the session's shared checkpoint root and return the stored rows
+(read back, or recomputed from the same plan where reading back thousands of
+run folders costs more).
 """
 
 from __future__ import annotations
