@@ -27,3 +27,13 @@ def test_plan_has_no_cross_join_or_row_python(spark, small, name):
     assert "BatchEvalPython" not in plan, plan
     if name not in _ARROW_ALLOWED:
         assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan, plan
+
+
+@pytest.mark.parametrize("name", _pure_jobs())
+def test_tweet_scans_are_pruned(spark, small, name):
+    df = find_job(name)(spark, small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for line in plan.splitlines():
+        if "tweets.parquet" in line and "ReadSchema" in line:
+            schema = line[line.index("ReadSchema"):]
+            assert not any(col in schema for col in ("source:", "favorited:", "in_reply_to_screen_name:")), line
