@@ -1,4 +1,8 @@
-"""The snapshot store and the reports over stored runs."""
+"""The snapshot store and the reports over stored runs.
+
+Snapshot rows built in these tests (tags, counters, run labels, write times) are made up
+for the tests.
+"""
 
 from __future__ import annotations
 
