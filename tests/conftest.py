@@ -16,7 +16,10 @@ TABLES = ["tweets", "feed_lines", "hashtag_snapshots", "team_list", "track_lists
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tagpulse-tests-")
-    session = build_session("local[4]", "tagpulse-tests", 4, **{"spark.checkpoint.dir": scratch})
+    session = build_session("local[4]", "tagpulse-tests", 4, **{
+        "spark.checkpoint.dir": scratch,
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+    })
     yield session
     session.stop()
 
