@@ -2,12 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tagpulse.llm.line_chunks import remove_repeated_chunks
 from tagpulse.llm.near_duplicates import near_duplicate_groups
+from tagpulse.llm.toxicity import train_toxicity, with_toxicity
 from tagpulse.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicate_groups(read_table(spark, base, "documents", ["doc_id", "text"]), width=4)
+
+
+def _training_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Labels whose documents are not held out for measuring the model."""
+    return read_table(spark, base, "labels", ["doc_id", "toxic"]).where(~_held_out())
+
+
+def _held_out() -> Column:
+    """A stable fifth of all documents, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity score, by a model that never saw the held-out documents' labels."""
+    documents = read_table(spark, base, "documents", ["doc_id", "text"])
+    model = train_toxicity(documents, _training_labels(spark, base))
+    score = F.col("toxicity_score")
+    return with_toxicity(documents, model).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), score.alias("score"),
+        (score >= 0.5).cast("int").alias("predicted"))
+
+
+def line_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that an earlier document already holds."""
+    return remove_repeated_chunks(read_table(spark, base, "documents", ["doc_id", "text"]))

@@ -7,8 +7,9 @@ frequent as the sets' Jaccard similarity. Bands of register values propose pairs
 likelihood over both sketches drops hopeless ones, and the full sets decide.
 
 Copies of one set are folded into a class before anything is compared. Large bands are not
-expanded into all pairs: a pivot is compared with every member, linked members fall into one
-component, and only pairs that still cross components are compared afterwards.
+expanded into all pairs: a pivot is compared with every member, and linked members fall into
+one component. Members of a band that still belong to different components are then compared
+in blocks, by one bit per register, and only pairs that agree in most bits go on.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ REGISTERS, BAND = 128, 4
 SPACING = 1.001  # ratio of neighbouring register steps; close to 1 keeps equality near Jaccard
 RATE, TOP = 20.0, (1 << 16) - 2
 MARGIN = 0.2  # a pair is dropped unseen only if its estimate lies this far below the threshold
-PAIRS_PER_MEMBER = 8
+BLOCK = 1000  # members of one band that are compared with each other in one go
+DIFFERING_BITS = 34  # of one bit per register; at the threshold 13 differ, with a deviation of 3.4
 _PLACES = mix(np.arange(11, 75, dtype=np.uint64)) | np.uint64(1)
 _MULTIPLIERS = (mix(np.arange(101, 101 + REGISTERS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(901, 901 + REGISTERS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -38,7 +40,7 @@ _SPACES = bytes([32, *range(9, 14)])
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; texts of fewer words give one shingle."""
-    words, starts = hash_words(*text_bytes(texts), byte_codes(_SPACES))
+    words, starts, _, _ = hash_words(*text_bytes(texts), byte_codes(_SPACES))
     rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):
         rolled += words[k:k + len(rolled)] * _PLACES[k]
@@ -95,19 +97,23 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.n
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
-        sizes, digests, registers = [], [], []
+        sizes, digests, registers, bits = [], [], [], []
         for shingles in shingle_sets(batch.column("text"), width):
             sizes.append(len(shingles))
             if len(shingles):
                 tags = (shingles.sum(dtype=np.uint64), mix(shingles ^ _PLACES[0]).sum(dtype=np.uint64))
                 digests.append(np.array(tags).tobytes())
-                registers.append(sketch(shingles).tobytes())
+                registers.append(sketch(shingles))
+                bits.append(np.packbits(registers[-1] & 1).view(np.int64))
             else:
                 digests.append(None)
                 registers.append(None)
+                bits.append((None, None))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(registers, pa.binary())], names=["doc_id", "n_shingles", "digest", "registers"])
+             pa.array([r if r is None else r.tobytes() for r in registers], pa.binary()),
+             *(pa.array([b[k] for b in bits], pa.int64()) for k in (0, 1))],
+            names=["doc_id", "n_shingles", "digest", "registers", "bits_0", "bits_1"])
 
 
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,6 +171,23 @@ def _links(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: in
         .mapInArrow(partial(_confirmed, percent=percent), "a long, b long"), "confirmed")
 
 
+def _crossing_pairs(members: DataFrame, groups: DataFrame, classes: DataFrame, work: Workspace) -> DataFrame:
+    """Likely pairs of members that share a band but not yet a component."""
+    labelled = work.keep(members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                         .withColumn("component", F.coalesce("component", "doc_id")), "labelled")
+    mixed = (labelled.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+             .where("_low < _high").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    left = work.keep(labelled.join(mixed, "band").join(classes.select("doc_id", "bits_0", "bits_1"), "doc_id"), "mixed")
+    own, each = F.expr("pmod(xxhash64(doc_id), blocks)"), F.explode(F.expr("sequence(0, blocks - 1)"))
+    right = left.select("band", own.alias("column"), each.alias("row"),
+                        *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component", "bits_0", "bits_1")))
+    return (left.withColumn("row", own).withColumn("column", each).join(right, ["band", "row", "column"])
+            .where(f"""doc_id < doc_id_b and component <> component_b
+                       and bit_count(bits_0 ^ bits_0_b) + bit_count(bits_1 ^ bits_1_b) <= {DIFFERING_BITS}""")
+            .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"),
+                    F.col("n_shingles").alias("n_a"), F.col("n_shingles_b").alias("n_b")))
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -175,7 +198,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     """
     work = Workspace(documents.sparkSession, "near-duplicates")
     sketches = work.keep(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_sketch_rows, width=width), "doc_id long, n_shingles long, digest binary, registers binary"), "sketches")
+        partial(_sketch_rows, width=width), "doc_id long, n_shingles long, digest binary, registers binary, bits_0 long, bits_1 long"), "sketches")
     folded = work.keep(sketches.where("doc_id is not null and digest is not null")
                        .groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
     classes = work.keep(sketches.where("digest is not null").join(
@@ -185,36 +208,15 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
     members = work.keep(banded.join(shared.select("band"), "band"), "members")
 
-    links = None
-    while True:
-        pivots = members.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("pivot"))
-        pairs = (members.join(pivots, "band").where("doc_id > pivot.doc_id")
-                 .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"),
-                         F.col("pivot.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b")))
-        found = _links(pairs, classes, documents, width, percent, work)
-        links = found if links is None else links.union(found)
-        groups = smallest_reachable(links, work)
-        labelled = (members.join(pivots, "band").where("doc_id > pivot.doc_id").drop("pivot")
-                    .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                    .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
-        labelled = work.keep(labelled, "labelled")
-        open_bands = (labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-                      .groupBy("band").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("within"))
-                      .where("rows * rows > within"))
-        open_bands = work.keep(open_bands, "open-bands")
-        rows, crossing = open_bands.agg(F.sum("rows"), F.sum(F.expr("(rows * rows - within) / 2"))).first()
-        if not rows:
-            break
-        members = labelled.join(open_bands.select("band"), "band", "left_semi")
-        if crossing <= PAIRS_PER_MEMBER * rows:
-            other = members.select("band", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component")))
-            pairs = (members.join(other, "band").where("doc_id < doc_id_b and component <> component_b")
-                     .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"),
-                             F.col("n_shingles").alias("n_a"), F.col("n_shingles_b").alias("n_b")))
-            links = links.union(_links(pairs, classes, documents, width, percent, work))
-            groups = smallest_reachable(links, work)
-            break
-        members = work.keep(members.drop("component"), "members")
+    pivots = members.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("pivot"))
+    others = members.join(pivots, "band").where("doc_id > pivot.doc_id")
+    links = _links(others.select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"),
+                                 F.col("pivot.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b")),
+                   classes, documents, width, percent, work)
+    groups = smallest_reachable(links, work)
+    more = _links(_crossing_pairs(others.select("band", "doc_id", "n_shingles"), groups, classes, work),
+                  classes, documents, width, percent, work)
+    groups = smallest_reachable(links.union(more), work)
 
     named = folded.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         "digest", F.coalesce("component", "class_id").alias("component_id"))

@@ -68,8 +68,9 @@ def _place_weights(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and where each text's words start in that array."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A 64-bit hash per word, where each text's words start in that array, where each word
+    starts in ``data``, and which bytes belong to words."""
     letters = codes[data]
     inside = letters != 0
     first = inside.copy()
@@ -78,7 +79,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tupl
     first[text_starts] = inside[text_starts]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), starts, inside
     weights, inverse = _place_weights(len(data))
     letters *= weights
-    return mix(np.add.reduceat(letters, starts) * inverse[starts]), np.searchsorted(starts, offsets)
+    return mix(np.add.reduceat(letters, starts) * inverse[starts]), np.searchsorted(starts, offsets), starts, inside
