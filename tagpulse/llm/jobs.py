@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tagpulse.llm.bpe import token_digests
 from tagpulse.llm.line_chunks import remove_repeated_chunks
 from tagpulse.llm.near_duplicates import near_duplicate_groups
+from tagpulse.llm.packing import pack_by_length, token_lengths
+from tagpulse.llm.personal_data import KINDS, train_personal_data, with_personal_data
+from tagpulse.llm.storage import Workspace
+from tagpulse.llm.token_files import read_token_files, token_checksums, write_token_files
 from tagpulse.llm.toxicity import train_toxicity, with_toxicity
 from tagpulse.sources.tables import read_table
 
@@ -38,3 +43,31 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def line_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages that an earlier document already holds."""
     return remove_repeated_chunks(read_table(spark, base, "documents", ["doc_id", "text"]))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of the plain forms, and all spans."""
+    documents = read_table(spark, base, "documents", ["doc_id", "text"])
+    found = with_personal_data(documents, train_personal_data(documents))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+                        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    documents = read_table(spark, base, "documents", ["doc_id", "text"])
+    return token_digests(documents).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def token_file_index(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents' token ids to files, and list from those files where each document lies."""
+    folder = Workspace(spark, "token-files").path("tokens")
+    write_token_files(read_table(spark, base, "documents", ["doc_id", "text"]), folder, end_id=2)
+    return token_checksums(read_token_files(spark, folder))
+
+
+def packed_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Training batches of all documents' token sequences, grouped by length."""
+    return pack_by_length(token_lengths(read_table(spark, base, "documents", ["doc_id", "text"])))
