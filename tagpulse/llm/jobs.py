@@ -20,7 +20,7 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, base, "documents", ["doc_id", "text"]), width=4)
 
 
-def _training_labels(spark: SparkSession, base: str) -> DataFrame:
+def training_labels(spark: SparkSession, base: str) -> DataFrame:
     """Labels whose documents are not held out for measuring the model."""
     return read_table(spark, base, "labels", ["doc_id", "toxic"]).where(~_held_out())
 
@@ -33,7 +33,7 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document's toxicity score, by a model that never saw the held-out documents' labels."""
     documents = read_table(spark, base, "documents", ["doc_id", "text"])
-    model = train_toxicity(documents, _training_labels(spark, base))
+    model = train_toxicity(documents, training_labels(spark, base))
     score = F.col("toxicity_score")
     return with_toxicity(documents, model).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), score.alias("score"),

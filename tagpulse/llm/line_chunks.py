@@ -64,24 +64,25 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
                        .select("doc_id", "place", F.xxhash64(_content(F.col("chunk"))).alias("hash")), "places")
     first = (places.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("hash", "first"))
-    repeats = work.keep(places.join(first, "hash"), "repeats")
+    # All joins sort and merge, whatever the size: a broadcast would only suit small tables.
+    repeats = work.keep(places.join(first.hint("merge"), "hash"), "repeats")
 
     wanted = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("place", "hash", "first")).alias("repeats"))
     found = work.keep(
-        texts.join(wanted, "doc_id")
+        texts.join(wanted.hint("merge"), "doc_id")
         .select("doc_id", _let(_chunks(F.col("text")), lambda parts: F.transform(
             "repeats", lambda r: F.struct(r["place"].alias("place"), r["hash"].alias("hash"), r["first"].alias("first"),
                                           _content(parts[r["place"]]).alias("chunk")))).alias("r"))
         .select("doc_id", F.inline("r")), "found")
     is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("place") == F.col("first.place"))
     originals = found.where(is_first).select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
-    copies = (found.where(~is_first).join(originals, "hash").where("chunk = original")
+    copies = (found.where(~is_first).join(originals.hint("merge"), "hash").where("chunk = original")
               .groupBy("doc_id").agg(F.collect_set("place").alias("copies")))
     copies = work.keep(copies, "copies")
 
     cut = unused_name(documents, "copies")
     rest = _let(_chunks(F.col("text")), lambda parts: F.array_join(
         F.filter(parts, lambda part, k: ~F.array_contains(cut, k)), ""))
-    return (documents.join(copies.withColumnRenamed("copies", cut), "doc_id", "left")
+    return (documents.join(copies.withColumnRenamed("copies", cut).hint("merge"), "doc_id", "left")
             .withColumn("text", F.when(F.col(cut).isNull(), F.col("text")).otherwise(rest))
             .select(*documents.columns))

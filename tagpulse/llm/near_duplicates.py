@@ -8,8 +8,9 @@ likelihood over both sketches drops hopeless ones, and the full sets decide.
 
 Copies of one set are folded into a class before anything is compared. Large bands are not
 expanded into all pairs: a pivot is compared with every member, and linked members fall into
-one component. Members of a band that still belong to different components are then compared
-in blocks, by one bit per register, and only pairs that agree in most bits go on.
+one component, twice over with different pivots. Members of a band that still belong to
+different components are then compared in blocks, by one bit per register and by how many
+shingles they can have in common at most, and only likely pairs go on.
 """
 
 from __future__ import annotations
@@ -164,26 +165,62 @@ def _links(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: in
         .join(side(registers, "b", "registers", "registers_b"), "b")
         .mapInPandas(partial(_likely, threshold=percent / 100), "a long, b long"), "likely")
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = work.keep(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    sets = work.keep(documents.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
                      .mapInArrow(partial(_set_rows, width=width), "id long, shingles binary"), "sets")
     return work.keep(
         likely.join(side(sets, "a", "shingles", "set_a"), "a").join(side(sets, "b", "shingles", "set_b"), "b")
         .mapInArrow(partial(_confirmed, percent=percent), "a long, b long"), "confirmed")
 
 
-def _crossing_pairs(members: DataFrame, groups: DataFrame, classes: DataFrame, work: Workspace) -> DataFrame:
-    """Likely pairs of members that share a band but not yet a component."""
-    labelled = work.keep(members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+def _own_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in by_size(batches, limit=1 << 19):
+        sets = list(shingle_sets(batch.column("text"), width))
+        ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(ids)], names=["shingle", "doc_id"])
+
+
+def _undecided(members: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+    """Members, with their component, of bands that more than one component shares."""
+    labelled = work.keep(members.drop("component").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                          .withColumn("component", F.coalesce("component", "doc_id")), "labelled")
-    mixed = (labelled.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-             .where("_low < _high").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    left = work.keep(labelled.join(mixed, "band").join(classes.select("doc_id", "bits_0", "bits_1"), "doc_id"), "mixed")
+    mixed = (labelled.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+             .where("_low < _high").select("band"))
+    return work.keep(labelled.join(mixed, "band", "left_semi"), "undecided")
+
+
+def _with_reach(members: DataFrame, documents: DataFrame, width: int, percent: int, work: Workspace) -> DataFrame:
+    """Add ``reach``, how many shingles a member has in common with any others at all.
+
+    No intersection can be larger, so members whose reach is below the threshold drop out.
+    """
+    texts = documents.select("doc_id", "text").join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+    owners = (texts.mapInArrow(partial(_own_shingles, width=width), "shingle long, doc_id long")
+              .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other")))
+    alone = owners.where("doc_id = other").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
+    return work.keep(members.join(alone, "doc_id", "left").withColumn("reach", F.expr("n_shingles - coalesce(alone, 0)"))
+                     .drop("alone").where(f"100 * reach >= {percent} * n_shingles"), "reach")
+
+
+def _pivot_pairs(members: DataFrame, order: list[str]) -> DataFrame:
+    """Every member of a band beside the band's first member in ``order``."""
+    pivots = members.groupBy("band").agg(F.min(F.struct(*order, "n_shingles", "component")).alias("pivot"))
+    return members.join(pivots, "band").where("component <> pivot.component").select(
+        F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("pivot.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
+
+
+def _crossing_pairs(members: DataFrame, classes: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Each likely pair of members that share a band but not yet a component, once."""
+    blocks = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    bands = members.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
+    left = work.keep(members.join(blocks, "band").join(bands, "doc_id").join(classes.select("doc_id", "bits_0", "bits_1"), "doc_id"), "crossing")
     own, each = F.expr("pmod(xxhash64(doc_id), blocks)"), F.explode(F.expr("sequence(0, blocks - 1)"))
-    right = left.select("band", own.alias("column"), each.alias("row"),
-                        *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component", "bits_0", "bits_1")))
+    right = left.select("band", own.alias("column"), each.alias("row"), *(
+        F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component", "reach", "bands", "bits_0", "bits_1")))
     return (left.withColumn("row", own).withColumn("column", each).join(right, ["band", "row", "column"])
             .where(f"""doc_id < doc_id_b and component <> component_b
-                       and bit_count(bits_0 ^ bits_0_b) + bit_count(bits_1 ^ bits_1_b) <= {DIFFERING_BITS}""")
+                       and least(reach, reach_b) * {100 + percent} >= {percent} * (n_shingles + n_shingles_b)
+                       and bit_count(bits_0 ^ bits_0_b) + bit_count(bits_1 ^ bits_1_b) <= {DIFFERING_BITS}
+                       and band = array_min(array_intersect(bands, bands_b))""")
             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"),
                     F.col("n_shingles").alias("n_a"), F.col("n_shingles_b").alias("n_b")))
 
@@ -208,15 +245,14 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
     members = work.keep(banded.join(shared.select("band"), "band"), "members")
 
-    pivots = members.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("pivot"))
-    others = members.join(pivots, "band").where("doc_id > pivot.doc_id")
-    links = _links(others.select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"),
-                                 F.col("pivot.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b")),
-                   classes, documents, width, percent, work)
+    compare = partial(_links, classes=classes, documents=documents, width=width, percent=percent, work=work)
+    links = compare(_pivot_pairs(members.withColumn("component", F.col("doc_id")), ["doc_id"]))
+    # Members with few shingles of their own stand near the middle of their group: better pivots.
+    members = _with_reach(_undecided(members, smallest_reachable(links, work), work), documents, width, percent, work)
+    links = links.union(compare(_pivot_pairs(members.withColumn("own", F.expr("n_shingles - reach")), ["own", "doc_id"])))
+    members = _undecided(members, smallest_reachable(links, work), work)
+    links = links.union(compare(_crossing_pairs(members, classes, percent, work)))
     groups = smallest_reachable(links, work)
-    more = _links(_crossing_pairs(others.select("band", "doc_id", "n_shingles"), groups, classes, work),
-                  classes, documents, width, percent, work)
-    groups = smallest_reachable(links.union(more), work)
 
     named = folded.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         "digest", F.coalesce("component", "class_id").alias("component_id"))
