@@ -8,10 +8,13 @@ from tagpulse.llm.bpe import token_digests
 from tagpulse.llm.line_chunks import remove_repeated_chunks
 from tagpulse.llm.near_duplicates import near_duplicate_groups
 from tagpulse.llm.packing import pack_by_length, token_lengths
+from tagpulse.llm.permutation_index import nearest_neighbours
 from tagpulse.llm.personal_data import KINDS, train_personal_data, with_personal_data
 from tagpulse.llm.storage import Workspace
 from tagpulse.llm.token_files import read_token_files, token_checksums, write_token_files
+from tagpulse.llm.top_scores import top_scores
 from tagpulse.llm.toxicity import train_toxicity, with_toxicity
+from tagpulse.llm.warc import page_of, read_archives, write_archives
 from tagpulse.sources.tables import read_table
 
 
@@ -71,3 +74,22 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
 def packed_batches(spark: SparkSession, base: str) -> DataFrame:
     """Training batches of all documents' token sequences, grouped by length."""
     return pack_by_length(token_lengths(read_table(spark, base, "documents", ["doc_id", "text"])))
+
+
+def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding, by the permutation index."""
+    return nearest_neighbours(read_table(spark, base, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0)
+
+
+def vector_top_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The exact 5 highest integer inner products of every fiftieth embedding."""
+    return top_scores(read_table(spark, base, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 50 == 0)
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives, and list the records that are read back from them."""
+    folder = Workspace(spark, "page-archives").path("warc")
+    write_archives(read_table(spark, base, "pages", ["page_id", "url", "html"]), folder, date="2027-01-01T00:00:00Z")
+    return read_archives(spark, folder, with_payload=False).select(
+        page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_of(F.col("refers_to")).alias("refers_to"))
