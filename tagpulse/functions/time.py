@@ -39,9 +39,12 @@ def header_millis(headers: Column, key: str = "timestamp") -> Column:
 
 
 def datehour_from_millis(ms: Column, offset_hours: int = 1) -> Column:
-    """``yyyyMMddHH`` of the instant shifted by ``offset_hours``, as an INT (UTC)."""
+    """``yyyyMMddHH`` of the instant shifted by ``offset_hours``, as an INT (UTC).
+
+    Null where the key exceeds an INT (from the year 2148 on).
+    """
     shifted = F.timestamp_add("HOUR", F.lit(offset_hours), utc_wall_clock(ms))
-    return F.date_format(shifted, "yyyyMMddHH").cast("int")
+    return F.date_format(shifted, "yyyyMMddHH").try_cast("int")
 
 
 def datehour_from_ts(ts: Column, offset_hours: int = 1) -> Column:
@@ -77,4 +80,4 @@ def epoch_hour(datehour: Column) -> Column:
 def datehour_plus(datehour: Column, hours: int) -> Column:
     """The key ``hours`` later, across day, month and year ends."""
     later = F.timestamp_add("HOUR", F.lit(hours), datehour_wall_clock(datehour))
-    return F.date_format(later, "yyyyMMddHH").cast("int")
+    return F.date_format(later, "yyyyMMddHH").try_cast("int")

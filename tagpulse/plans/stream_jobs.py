@@ -15,11 +15,10 @@ from tagpulse.sources import tables
 from tagpulse.sources.snapshots import read_snapshots, write_snapshot
 from tagpulse.streaming import feed_stream as FS
 
-FEED_GLOB = "feed_lines.parquet"
-
 
 def _feed_stream(spark: SparkSession, base: str) -> DataFrame:
-    return FS.read_feed_stream(spark, base, glob=FEED_GLOB)
+    """The stored feed as a stream, be the table one file or a folder of part files (hence a pattern)."""
+    return FS.read_feed_stream(spark, os.path.join(base, "feed_lines.parque[t]"))
 
 
 def _run(query) -> None:
@@ -35,7 +34,7 @@ def ingest_feed(spark: SparkSession, base: str, list_name: str, work: str | None
     keywords = tables.track_list(spark, base, list_name)
     ledger, landing = os.path.join(work, "ledger"), os.path.join(work, "landing")
     _run(FS.start_ingest(_feed_stream(spark, base), keywords, landing, ledger, os.path.join(work, "checkpoint")))
-    return FS.read_landed_lines(spark, landing, ledger)
+    return FS.read_landed_lines(spark, ledger)
 
 
 def ingest_feed_hourly(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +97,7 @@ def windowed_hashtag_stream(spark: SparkSession, base: str, lateness: str = "2 h
 
 # SQL statements (DuckDB dialect) of the final result of each stream over the whole feed.
 
-# Feed tweets: JSON objects with a numeric top-level id and a valid creation time.
+# Feed tweets: JSON objects with a top-level id and a valid creation time.
 _FEED_TWEETS_SQL = """
     SELECT seq_no, value, ts,
            CAST(strftime(timezone('UTC', ts) + INTERVAL 1 HOUR, '%Y%m%d%H') AS INTEGER) AS datehour
@@ -110,7 +109,7 @@ _FEED_TWEETS_SQL = """
                END AS ts
         FROM (SELECT seq_no, value, CASE WHEN json_valid(value) THEN value ELSE 'null' END AS doc
               FROM feed_lines)
-        WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.id') IN ('UBIGINT', 'BIGINT'))
+        WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.id') <> 'NULL')
     WHERE ts IS NOT NULL
 """
 
