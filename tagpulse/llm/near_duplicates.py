@@ -9,7 +9,7 @@ likelihood over both sketches drops hopeless ones, and the full sets decide.
 Copies of one set are folded into a class before anything is compared. Large bands are not
 expanded into all pairs: a pivot is compared with every member, and linked members fall into
 one component, twice over with different pivots. Members of a band that still belong to
-different components are then compared in blocks, by one bit per register and by how many
+different components are then compared in blocks, by one bit of many minima and by how many
 shingles they can have in common at most, and only likely pairs go on.
 """
 
@@ -32,10 +32,11 @@ SPACING = 1.001  # ratio of neighbouring register steps; close to 1 keeps equali
 RATE, TOP = 20.0, (1 << 16) - 2
 MARGIN = 0.2  # a pair is dropped unseen only if its estimate lies this far below the threshold
 BLOCK = 1000  # members of one band that are compared with each other in one go
-DIFFERING_BITS = 34  # of one bit per register; at the threshold 13 differ, with a deviation of 3.4
+BITS = 2048  # one bit of as many minima, for members that stay undecided
+DEVIATIONS = 6  # by how many standard deviations a pair may differ in more bits than at the threshold
 _PLACES = mix(np.arange(11, 75, dtype=np.uint64)) | np.uint64(1)
-_MULTIPLIERS = (mix(np.arange(101, 101 + REGISTERS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_SHIFTS = (mix(np.arange(901, 901 + REGISTERS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_MULTIPLIERS = (mix(np.arange(10_001, 10_001 + BITS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_SHIFTS = (mix(np.arange(90_001, 90_001 + BITS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _SPACES = bytes([32, *range(9, 14)])
 
 
@@ -56,12 +57,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield rolled[:0]
 
 
+def _minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The smallest value of the set under each of ``count`` hash functions."""
+    high, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(count, 0xFFFFFFFF, np.uint32)
+    for k in range(0, len(high), 512):
+        np.minimum(least, (high[k:k + 512, None] * _MULTIPLIERS[:count] + _SHIFTS[:count]).min(axis=0), out=least)
+    return least
+
+
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """SetSketch registers of one set (larger register: smaller exponential minimum)."""
-    high, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(REGISTERS, 0xFFFFFFFF, np.uint32)
-    for k in range(0, len(high), 512):
-        np.minimum(least, (high[k:k + 512, None] * _MULTIPLIERS + _SHIFTS).min(axis=0), out=least)
-    exponential = -np.log1p(-(least + 0.5) / 2.0 ** 32) / RATE
+    exponential = -np.log1p(-(_minima(shingles, REGISTERS) + 0.5) / 2.0 ** 32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(SPACING)) + TOP / 4, 0, TOP + 1).astype(np.uint16)
 
 
@@ -98,23 +104,19 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.n
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
-        sizes, digests, registers, bits = [], [], [], []
+        sizes, digests, registers = [], [], []
         for shingles in shingle_sets(batch.column("text"), width):
             sizes.append(len(shingles))
             if len(shingles):
                 tags = (shingles.sum(dtype=np.uint64), mix(shingles ^ _PLACES[0]).sum(dtype=np.uint64))
                 digests.append(np.array(tags).tobytes())
-                registers.append(sketch(shingles))
-                bits.append(np.packbits(registers[-1] & 1).view(np.int64))
+                registers.append(sketch(shingles).tobytes())
             else:
                 digests.append(None)
                 registers.append(None)
-                bits.append((None, None))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array([r if r is None else r.tobytes() for r in registers], pa.binary()),
-             *(pa.array([b[k] for b in bits], pa.int64()) for k in (0, 1))],
-            names=["doc_id", "n_shingles", "digest", "registers", "bits_0", "bits_1"])
+             pa.array(registers, pa.binary())], names=["doc_id", "n_shingles", "digest", "registers"])
 
 
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,18 +210,33 @@ def _pivot_pairs(members: DataFrame, order: list[str]) -> DataFrame:
         F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("pivot.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
 
 
-def _crossing_pairs(members: DataFrame, classes: DataFrame, percent: int, work: Workspace) -> DataFrame:
+_WORDS = [f"bits_{k}" for k in range(BITS // 64)]
+
+
+def _bit_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in by_size(batches):
+        rows = [np.packbits((_minima(s, BITS) & 1).astype(np.uint8)).view(np.int64) for s in shingle_sets(batch.column("text"), width)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, np.array(rows).reshape(-1, len(_WORDS)).T.copy())],
+                                         names=["doc_id", *_WORDS])
+
+
+def _crossing_pairs(members: DataFrame, documents: DataFrame, width: int, percent: int, work: Workspace) -> DataFrame:
     """Each likely pair of members that share a band but not yet a component, once."""
+    bits = (documents.select("doc_id", "text").join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+            .mapInArrow(partial(_bit_rows, width=width), f"doc_id long, {', '.join(f'{w} long' for w in _WORDS)}"))
+    unequal = (1 - percent / 100) / 2  # half of the unequal minima differ in their bit
+    most = int(BITS * unequal + DEVIATIONS * np.sqrt(BITS * unequal * (1 - unequal)))
+    differing = " + ".join(f"bit_count({w} ^ {w}_b)" for w in _WORDS)
     blocks = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     bands = members.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
-    left = work.keep(members.join(blocks, "band").join(bands, "doc_id").join(classes.select("doc_id", "bits_0", "bits_1"), "doc_id"), "crossing")
+    left = work.keep(members.join(blocks, "band").join(bands, "doc_id").join(bits, "doc_id"), "crossing")
     own, each = F.expr("pmod(xxhash64(doc_id), blocks)"), F.explode(F.expr("sequence(0, blocks - 1)"))
     right = left.select("band", own.alias("column"), each.alias("row"), *(
-        F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component", "reach", "bands", "bits_0", "bits_1")))
+        F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component", "reach", "bands", *_WORDS)))
     return (left.withColumn("row", own).withColumn("column", each).join(right, ["band", "row", "column"])
             .where(f"""doc_id < doc_id_b and component <> component_b
                        and least(reach, reach_b) * {100 + percent} >= {percent} * (n_shingles + n_shingles_b)
-                       and bit_count(bits_0 ^ bits_0_b) + bit_count(bits_1 ^ bits_1_b) <= {DIFFERING_BITS}
+                       and {differing} <= {most}
                        and band = array_min(array_intersect(bands, bands_b))""")
             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"),
                     F.col("n_shingles").alias("n_a"), F.col("n_shingles_b").alias("n_b")))
@@ -235,7 +252,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     """
     work = Workspace(documents.sparkSession, "near-duplicates")
     sketches = work.keep(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_sketch_rows, width=width), "doc_id long, n_shingles long, digest binary, registers binary, bits_0 long, bits_1 long"), "sketches")
+        partial(_sketch_rows, width=width), "doc_id long, n_shingles long, digest binary, registers binary"), "sketches")
     folded = work.keep(sketches.where("doc_id is not null and digest is not null")
                        .groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
     classes = work.keep(sketches.where("digest is not null").join(
@@ -251,7 +268,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     members = _with_reach(_undecided(members, smallest_reachable(links, work), work), documents, width, percent, work)
     links = links.union(compare(_pivot_pairs(members.withColumn("own", F.expr("n_shingles - reach")), ["own", "doc_id"])))
     members = _undecided(members, smallest_reachable(links, work), work)
-    links = links.union(compare(_crossing_pairs(members, classes, percent, work)))
+    links = links.union(compare(_crossing_pairs(members, documents, width, percent, work)))
     groups = smallest_reachable(links, work)
 
     named = folded.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
