@@ -55,29 +55,46 @@ def untagged_post_count(tweets: DataFrame) -> DataFrame:
         .cast("bigint").alias("counter"))
 
 
-def cumulative_snapshots(tweets: DataFrame, threshold: int = 3) -> DataFrame:
+def approx_top_hashtags(tweets: DataFrame, report: int = 20, tracked: int = 10_000) -> DataFrame:
+    """At most ``report`` tags that make up over a fiftieth of all uses, with estimated counts.
+
+    One mergeable summary of ``tracked`` counters per task, whatever the number of tags.
+    """
+    top = hashtag_occurrences(tweets).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(hashtag, {int(report)}, {int(tracked)})").alias("top"))
+    return (top.select("n", F.inline("top")).where(F.col("count") * 50 > F.col("n"))
+            .select(F.col("item").alias("hashtag"), F.col("count").cast("bigint").alias("est_counter")))
+
+
+def hour_tag_counts(tweets: DataFrame) -> DataFrame:
+    """(datehour, hashtag, counter) with one more row, of a null tag, for every hour that has tweets."""
+    rows = tweets.where(F.col("datehour").isNotNull()).select(
+        "datehour", F.explode(F.concat(
+            F.array(F.lit(None).cast("string")), F.coalesce("entities.hashtags.text", F.array().cast("array<string>")))).alias("hashtag"))
+    return rows.where(F.col("hashtag").isNull() | (F.col("hashtag") != "")).groupBy("datehour", "hashtag").agg(
+        F.count(F.lit(1)).alias("counter"))
+
+
+def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3) -> DataFrame:
     """Running tag totals for every run, a run being each hour that has tweets.
 
-    Work is proportional to the output: tweets are first reduced to (hour, tag)
-    counts (combined map-side, so a hot tag or hour is one row per task before
-    the shuffle); a running sum per tag gives the total from each hour the tag
-    was used; each total is then carried over the run hours up to the tag's
-    next use. Hours are stepped as integers (hours since the epoch) and the
-    run labels come from the run table, which has one row per hour with data
-    (bounded by the time span; adaptive execution broadcasts it at run time
-    when it is small, and sort-merges otherwise).
+    Takes the rows of ``hour_tag_counts``, best stored beforehand: they are read more
+    than once. Work is proportional to the output: a running sum per tag gives the total
+    from each hour the tag was used; each total is then carried over the run hours up to
+    the tag's next use. Hours are stepped as integers (hours since the epoch) and the run
+    labels come from the run table, which has one row per hour with data (bounded by the
+    time span).
     """
-    hourly = hourly_hashtag_counts(tweets)
     runs = (
-        tweets.select("datehour").where(F.col("datehour").isNotNull()).distinct()
+        hour_tags.where(F.col("hashtag").isNull())
         .select(epoch_hour(F.col("datehour")).alias("run_hour"),
                 F.col("datehour").cast("string").alias("run_ts"))
     )
-    last_hour = tweets.agg(F.max(epoch_hour(F.col("datehour")))).first()[0]
+    last_hour = runs.agg(F.max("run_hour")).first()[0]
 
     by_tag = Window.partitionBy("hashtag").orderBy("datehour")
     spans = (
-        hourly
+        hour_tags.where(F.col("hashtag").isNotNull())
         .withColumn("total", F.sum("counter").over(by_tag.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next_use", F.lead("datehour").over(by_tag))
         .where(F.col("total") >= threshold)

@@ -14,20 +14,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tagpulse.session import checkpoint_root
 
-# Row-count bound under which a dimension-sized side may be broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the join is
-    left to the planner (sort-merge, or adaptive broadcast from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order`` (keys should make the order total)."""
     checkpoint_root(df.sparkSession)

@@ -2,17 +2,19 @@
 
 A team's synonyms are nicknames used as hashtags. A tag names a team when its
 lower-case form equals one of the team's trimmed, lower-cased synonyms; a tag
-shared by two teams counts for both. The team list is a small dimension table,
-so its synonym rows are broadcast after a size check and joined map-side.
+shared by two teams counts for both.
 """
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tagpulse.functions.text import split_nonempty, strip_blanks
-from tagpulse.operators.hashtags import hashtag_counts, hashtag_occurrences
-from tagpulse.operators.ordering import BROADCAST_ROW_LIMIT, bounded_broadcast, with_position
+from tagpulse.operators.hashtags import hashtag_occurrences
+from tagpulse.operators.ordering import with_position
 from tagpulse.operators.snapshots import hourly_runs, latest_run_label, latest_write_per_run
 
 TEAM_LIST_COLUMNS = ["team_name", "rank", "division", "synonyms"]
@@ -43,25 +45,17 @@ def team_synonyms(team_list: DataFrame) -> DataFrame:
     return team_list.select("team_name", F.explode(cleaned).alias("synonym"))
 
 
-def _match(df: DataFrame, synonyms: DataFrame, small: bool | None = None) -> DataFrame:
-    syn = bounded_broadcast(synonyms) if small is None else (F.broadcast(synonyms) if small else synonyms)
-    return df.join(syn, F.lower(df["hashtag"]) == syn["synonym"]).drop("synonym")
-
-
-def team_list_is_small(team_list: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether both the team rows and their synonym pieces are at most ``max_rows``,
-    so that either may be broadcast. One pass over the team list."""
-    sizes = team_list.agg(
-        F.count(F.lit(1)).alias("teams"),
-        F.coalesce(F.sum(F.size(F.split(F.col("synonyms"), ";"))), F.lit(0)).alias("pieces"),
-    ).first()
-    return sizes["teams"] <= max_rows and sizes["pieces"] <= max_rows
+def _match(df: DataFrame, synonyms: DataFrame) -> DataFrame:
+    return df.join(synonyms, F.lower(df["hashtag"]) == synonyms["synonym"]).drop("synonym")
 
 
 def team_tag_matches(tweets: DataFrame, team_list: DataFrame) -> DataFrame:
-    """Each tag's whole-table count attributed to every team listing it."""
-    counts = hashtag_counts(tweets, 1)
-    return _match(counts, team_synonyms(team_list)).select("team_name", "hashtag", "counter")
+    """Each tag's whole-table count attributed to every team listing it.
+
+    Occurrences are matched before they are counted, so only team tags are shuffled.
+    """
+    return (_match(hashtag_occurrences(tweets), team_synonyms(team_list))
+            .groupBy("team_name", "hashtag").agg(F.count(F.lit(1)).alias("counter")))
 
 
 def team_mentions_by_hour(tweets: DataFrame, team_list: DataFrame) -> DataFrame:
@@ -73,11 +67,11 @@ def team_mentions_by_hour(tweets: DataFrame, team_list: DataFrame) -> DataFrame:
     )
 
 
-def _run_mentions(rows: DataFrame, team_list: DataFrame, small: bool | None = None) -> DataFrame:
+def _run_mentions(rows: DataFrame, team_list: DataFrame) -> DataFrame:
     """Sum of matching counters per (run_ts, team) from deduplicated snapshot rows."""
     rows = rows.where(F.col("hashtag") != "").withColumn("counter", F.coalesce("counter", F.lit(0)))
     return (
-        _match(rows, team_synonyms(team_list), small)
+        _match(rows, team_synonyms(team_list))
         .groupBy("run_ts", "team_name").agg(F.sum("counter").alias("mentions"))
     )
 
@@ -91,43 +85,27 @@ def team_ranking(snapshots: DataFrame, team_list: DataFrame, run_ts: str | None
     if run_ts is None:
         run_ts = latest_run_label(snapshots).first()["latest_run"]
     latest = latest_write_per_run(hourly_runs(snapshots).where(F.col("run_ts") == run_ts))
-    small = team_list_is_small(team_list)
-    sums = _run_mentions(latest, team_list, small).drop("run_ts")
-    # At most one row per team: broadcast with the team list's bound.
+    sums = _run_mentions(latest, team_list).drop("run_ts")
     totals = (
-        team_list.select("team_name").join(F.broadcast(sums) if small else sums, "team_name", "left")
+        team_list.select("team_name").join(sums, "team_name", "left")
         .select("team_name", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"))
     )
-    # One row per team, and the team table is size-checked above: a single ranking window is bounded.
+    # One row per team of the league: a single ranking window is bounded.
     ranked = totals.withColumn("rank", F.rank().over(Window.orderBy(F.col("mentions").desc())).cast("int"))
     return ranked.withColumn("run_ts", F.lit(run_ts).cast("string"))
 
 
-def _text_array(values: list[str]):
-    return F.array(*[F.lit(v) for v in values]).cast("array<string>") if values \
-        else F.array().cast("array<string>")
-
-
 def team_rank_history(snapshots: DataFrame, team_list: DataFrame) -> DataFrame:
     """Every team's mentions and rank in every hourly run.
 
-    The output is, by definition, one row per (run, team). Each run row is
-    expanded over the team names when the team list is of checked small size;
-    otherwise each team row is expanded over the run labels (one per hour of
-    the span). Either way every generated row is an output row.
+    The output is, by definition, one row per (run, team): each run is expanded
+    over the league's team names.
     """
     rows = latest_write_per_run(hourly_runs(snapshots))
     runs = hourly_runs(snapshots).select("run_ts").distinct()
-    small = team_list_is_small(team_list)
-    sums = _run_mentions(rows, team_list, small)
-    if small:
-        names = sorted(r["team_name"] for r in team_list.select("team_name").collect())
-        grid = runs.select("run_ts", F.explode(_text_array(names)).alias("team_name"))
-    else:
-        labels = sorted(r["run_ts"] for r in runs.limit(BROADCAST_ROW_LIMIT + 1).collect())
-        if len(labels) > BROADCAST_ROW_LIMIT:
-            raise ValueError("both the team list and the run list exceed the expansion bound")
-        grid = team_list.select(F.explode(_text_array(labels)).alias("run_ts"), "team_name")
+    sums = _run_mentions(rows, team_list)
+    names = sorted(r["team_name"] for r in team_list.select("team_name").collect())  # one row per team of the league
+    grid = runs.select("run_ts", F.explode(F.lit(names).cast("array<string>")).alias("team_name"))
     per_run = Window.partitionBy("run_ts").orderBy(F.col("mentions").desc())
     return (
         grid.join(sums, ["run_ts", "team_name"], "left")
@@ -161,24 +139,28 @@ def team_count(team_list: DataFrame) -> DataFrame:
     return team_list.agg(F.count(F.lit(1)).alias("n"))
 
 
-def mention_forecast(snapshots: DataFrame, team_list: DataFrame, history_runs: int = 24) -> DataFrame:
-    """Forecast each team's mentions for the next hourly run from its recent runs.
+def mention_forecast(snapshots: DataFrame, team_list: DataFrame, half_life: float = 12.0) -> DataFrame:
+    """Forecast each team's mentions for the next hourly run from all its runs.
 
-    Mentions per run are cumulative, so the forecast extends the least-squares
-    line through the team's last ``history_runs`` runs by one hour (run index
-    is the run's position in time). With a single run the forecast is that
-    run's value. The forecast is also rendered as text for the teams table.
+    Mentions per run are cumulative, so the forecast extends a least-squares line
+    through the team's runs by one run. Every run counts, with half the weight for
+    each ``half_life`` runs of age. With a single run the forecast is that run's
+    value. The forecast is also rendered as text for the teams table.
     """
     history = team_rank_history(snapshots, team_list)
     by_team = Window.partitionBy("team_name").orderBy(F.col("run_ts").desc())
     recent = (
-        history.withColumn("_age", F.row_number().over(by_team))
-        .where(F.col("_age") <= history_runs)
-        .withColumn("_x", -F.col("_age").cast("double"))
+        history.withColumn("_x", -F.row_number().over(by_team).cast("double"))
+        .withColumn("_y", F.col("mentions").cast("double"))
+        .withColumn("_w", F.pow(F.lit(0.5), (-F.col("_x") - 1) / half_life))
     )
+    total = lambda *factors: F.sum(reduce(operator.mul, map(F.col, factors)))
+    w, wx, wy = total("_w"), total("_w", "_x"), total("_w", "_y")
+    spread = w * total("_w", "_x", "_x") - wx * wx
+    slope = F.when(F.count(F.lit(1)) > 1, (w * total("_w", "_x", "_y") - wx * wy) / spread)
     fit = recent.groupBy("team_name").agg(
-        F.regr_slope(F.col("mentions").cast("double"), "_x").alias("slope"),
-        F.regr_intercept(F.col("mentions").cast("double"), "_x").alias("intercept"),
+        slope.alias("slope"),
+        ((wy - slope * wx) / w).alias("intercept"),
         F.max_by("mentions", "run_ts").alias("last_mentions"),
         F.max("run_ts").alias("last_run"),
         F.count(F.lit(1)).alias("runs_used"),

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import hours as HR
-from tagpulse.operators.approx import approx_top_hashtags as _approx_top
-from tagpulse.session import ensure_utc, job_dir
+from tagpulse.session import checkpoint_root, ensure_utc, job_dir
 from tagpulse.sources import tables
 from tagpulse.sources.snapshots import read_snapshots, write_snapshot, write_snapshot_series
 
@@ -55,10 +54,10 @@ def cumulative_snapshots(spark: SparkSession, base: str, threshold: int = 3,
                          store: str | None = None) -> DataFrame:
     """Rebuild the whole snapshot series: for every landed hour, running totals up to it."""
     store = store or job_dir(spark, "hashtag_snapshots")
-    # The series is a deterministic function of the tweets: the rows returned are recomputed
-    # from the same plan rather than listed and read back from one folder per run (which
-    # measured slower than recomputing, and than checkpointing).
-    series = H.cumulative_snapshots(_tags(spark, base), threshold)
+    # The tweets are read once, into a small table of counts per hour and tag. The rows returned
+    # are derived from it again: one folder per run takes longer to list and read back.
+    checkpoint_root(spark)
+    series = H.cumulative_snapshots(H.hour_tag_counts(_tags(spark, base)).checkpoint(), threshold)
     write_snapshot_series(series, store)
     return series
 
@@ -81,7 +80,7 @@ def hashtag_surges(spark: SparkSession, base: str, window_hours: int = 24) -> Da
 
 
 def approx_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
-    return _approx_top(_tags(spark, base))
+    return H.approx_top_hashtags(_tags(spark, base))
 
 
 def closed_hours(spark: SparkSession, base: str) -> DataFrame:

@@ -54,9 +54,15 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    A local session without one gets a new private folder. On a cluster the setting is
+    required: executors can't read each other's disks.
+    """
     root = spark.conf.get(_CHECKPOINT_CONF, None) or _context_checkpoint_dir(spark)
     if not root:
+        if spark.conf.get("spark.master", "").split("[")[0] != "local":
+            raise ValueError(f"set {_CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tagpulse-ckpt-")
         try:
             spark.conf.set(_CHECKPOINT_CONF, root)

@@ -8,23 +8,23 @@ from tagpulse.functions.time import datehour_from_ts, parse_created_at
 from tagpulse.schemas import POST_SCHEMA
 
 GOLDEN_POSTS = [
-    '{"id":1,"created_at":"Sun Feb 05 22:10:00 +0000 2017","text":"go #NFL #pats",'
-    '"entities":{"urls":[],"user_mentions":[],"hashtags":[{"text":"NFL"},{"text":"pats"}]}}',
-    '{"id":2,"created_at":"Sun Feb 05 22:59:59 +0000 2017","text":"#NFL #NFL #nfl",'
-    '"entities":{"urls":[],"user_mentions":[],"hashtags":[{"text":"NFL"},{"text":"NFL"},{"text":"nfl"}]}}',
+    '{"id":1,"created_at":"Sun Feb 05 22:10:00 +0000 2017","text":"go #KICKOFF #anchors",'
+    '"entities":{"urls":[],"user_mentions":[],"hashtags":[{"text":"KICKOFF"},{"text":"anchors"}]}}',
+    '{"id":2,"created_at":"Sun Feb 05 22:59:59 +0000 2017","text":"#KICKOFF #KICKOFF #kickoff",'
+    '"entities":{"urls":[],"user_mentions":[],"hashtags":[{"text":"KICKOFF"},{"text":"KICKOFF"},{"text":"kickoff"}]}}',
     '{"id":3,"created_at":"Sun Feb 05 23:00:00 +0000 2017","text":"bowl was\\nsuper",'
     '"entities":{"urls":[],"user_mentions":[],"hashtags":[]}}',
-    '{"id":4,"created_at":"Mon Feb 06 01:05:00 +0000 2017","text":"#Pats #hawks#",'
-    '"entities":{"urls":[],"user_mentions":[],"hashtags":[{"text":"Pats"},{"text":"hawks"}]}}',
+    '{"id":4,"created_at":"Mon Feb 06 01:05:00 +0000 2017","text":"#Anchors #comets#",'
+    '"entities":{"urls":[],"user_mentions":[],"hashtags":[{"text":"Anchors"},{"text":"comets"}]}}',
 ]
 
-# Teams in the shape of the league file; names are invented.
+# Teams and nicknames are made up for the tests.
 GOLDEN_TEAMS = [
-    ("Harbor City", 0, "EAST", "pats"),
-    ("Lake Town", 0, "NORTH", "packers;gopacksgo"),
-    ("Peach Valley", 0, "SOUTH", "falcons"),
-    ("Rain Sound", 0, "WEST", "hawks"),
-    ("Bay Ridge", 0, "WEST", "sf;49"),
+    ("Harbor City", 0, "EAST", "dockside;anchors"),
+    ("Lake Town", 0, "NORTH", "mistral"),
+    ("Peach Valley", 0, "SOUTH", ""),
+    ("Rain Sound", 0, "WEST", "comets"),
+    ("Bay Ridge", 0, "WEST", "lanterns;17;glowcrew"),
     ("Dust Plain", 0, "SOUTH", "coyotes"),
     ("Iron Hill", 0, "NORTH", "miners"),
 ]

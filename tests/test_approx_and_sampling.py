@@ -6,24 +6,31 @@ import math
 
 from pyspark.sql import functions as F
 
-from tagpulse.operators.approx import approx_top_hashtags
-from tagpulse.operators.hashtags import hashtag_counts
+from tagpulse.operators.hashtags import approx_top_hashtags, hashtag_counts
 from tagpulse.operators.hours import approx_distinct_authors, sample_posts
 from tagpulse.sources import tables
 
 
-def test_frequent_tags_within_bounds(spark, medium):
-    tweets = tables.tweets(spark, medium, ["id", "datehour", "entities"])
+def _check_frequent(tweets):
     exact = {r["hashtag"]: r["counter"] for r in hashtag_counts(tweets, 1).collect()}
     total = sum(exact.values())
-    # A tiny summary size makes the bound bite: each counter may undercount by total/(k+1).
-    for k in (50, 2000):
-        est = {r["hashtag"]: r["est_counter"] for r in approx_top_hashtags(tweets, k=k).collect()}
-        assert len(est) <= 20
-        assert all(0 <= exact[t] - c <= total / (k + 1) for t, c in est.items())
     est = {r["hashtag"]: r["est_counter"] for r in approx_top_hashtags(tweets).collect()}
+    assert len(est) <= 20 and all(abs(exact[t] - c) <= total / 1000 for t, c in est.items())
     assert {t for t, c in exact.items() if c > total / 20} <= set(est)
     assert all(exact[t] >= total / 100 for t in est)
+    return len(exact)
+
+
+def test_frequent_tags_within_bounds(spark, medium):
+    assert _check_frequent(tables.tweets(spark, medium, ["id", "datehour", "entities"])) > 0
+
+
+def test_frequent_tags_among_many_rare_ones(spark):
+    # Twice as many distinct tags as the summary tracks, and three frequent ones.
+    tags = spark.range(120_000).select(F.when(F.col("id") % 6 < 3, F.concat(F.lit("hot"), F.col("id") % 3))
+                                       .otherwise(F.concat(F.lit("rare"), F.col("id") % 40_000)).alias("text"))
+    tweets = tags.select(F.struct(F.array(F.struct("text")).alias("hashtags")).alias("entities"))
+    assert _check_frequent(tweets) > 10_000
 
 
 def test_distinct_authors_within_ten_percent(spark, medium):

@@ -20,15 +20,15 @@ def _counts(spark, rows):
 
 
 def test_colliding_row_keys_are_both_kept_and_reruns_replace(spark, workdir):
-    write_snapshot(_counts(spark, [("SB5", 11), ("SB51", 1), ("", 4)]), workdir, "2017020600")
-    write_snapshot(_counts(spark, [("NFL", 2)]), workdir, "2017020601")
-    write_snapshot(_counts(spark, [("SB5", 11), ("SB51", 1), ("", 4)]), workdir, "2017020600")
+    write_snapshot(_counts(spark, [("Cup5", 11), ("Cup51", 1), ("", 4)]), workdir, "2017020600")
+    write_snapshot(_counts(spark, [("KICKOFF", 2)]), workdir, "2017020601")
+    write_snapshot(_counts(spark, [("Cup5", 11), ("Cup51", 1), ("", 4)]), workdir, "2017020600")
     stored = sorted(tuple(r) for r in read_snapshots(spark, workdir).collect())
-    assert stored == [("NFL", 2, "2017020601"), ("SB5", 11, "2017020600"), ("SB51", 1, "2017020600")]
+    assert stored == [("Cup5", 11, "2017020600"), ("Cup51", 1, "2017020600"), ("KICKOFF", 2, "2017020601")]
     keys = S.snapshot_row_key(read_snapshots(spark, workdir).where(F.col("run_ts") == "2017020600"))
-    assert {r["row_key"] for r in keys.collect()} == {"SB5112017020600"}
+    assert {r["row_key"] for r in keys.collect()} == {"Cup5112017020600"}
     write_snapshot(_counts(spark, []), workdir, "2017020600")
-    assert [tuple(r) for r in read_snapshots(spark, workdir).collect()] == [("NFL", 2, "2017020601")]
+    assert [tuple(r) for r in read_snapshots(spark, workdir).collect()] == [("KICKOFF", 2, "2017020601")]
 
 
 def test_series_write_replaces_only_runs_present(spark, workdir):

@@ -41,7 +41,7 @@ def test_shared_synonym_counts_for_both_teams_once_each(spark):
 def test_teams_table_ids_and_synonyms(spark):
     teams = {r["team_name"]: r for r in TM.load_teams(golden_teams(spark)).collect()}
     assert [teams[n]["id"] for n in sorted(teams)] == list(range(1, 8))
-    assert teams["Bay Ridge"]["synonyms"] == ["sf", "49"] and teams["Bay Ridge"]["forecast"] is None
+    assert teams["Bay Ridge"]["synonyms"] == ["lanterns", "17", "glowcrew"] and teams["Bay Ridge"]["forecast"] is None
 
 
 def test_records_by_count_orders_ties_by_name(spark):
@@ -58,9 +58,10 @@ def test_forecast_matches_least_squares_line(spark):
     rows = [("a", c, f"20270101{h:02d}", datetime.datetime(2027, 1, 1, h)) for h, c in enumerate(a_counts)]
     rows += [("b", 3, "2027010104", datetime.datetime(2027, 1, 1, 4))]
     snaps = spark.createDataFrame(rows, "hashtag string, counter bigint, run_ts string, written_at timestamp")
-    got = {r["team_name"]: r["forecast_mentions"] for r in TM.mention_forecast(snaps, teams, 24).collect()}
+    got = {r["team_name"]: r["forecast_mentions"] for r in TM.mention_forecast(snaps, teams, 8).collect()}
     x = -np.arange(len(a_counts), 0, -1, dtype=float)
-    slope, intercept = np.polyfit(x, np.array(a_counts, dtype=float), 1)
+    weights = 0.5 ** (np.arange(len(a_counts))[::-1] / 8)
+    slope, intercept = np.polyfit(x, np.array(a_counts, dtype=float), 1, w=np.sqrt(weights))
     assert got["A"] == max(round(intercept), a_counts[-1])
     # B has mentions only in the last run: a flat history at 0 then 3.
     assert got["B"] >= 3
@@ -70,12 +71,12 @@ def test_team_file_reads_quoted_last_field(spark, workdir):
     # A small team file in the league's format; names are invented.
     path = workdir + "/teams.csv"
     with open(path, "w", encoding="utf-8") as handle:
-        handle.write('Harbor City,0,EAST,pats\nLake Town,0,NORTH,"packers;gopacksgo"\nNo Names,0,WEST,\n')
+        handle.write('Quill Bay,0,EAST,inkwells\nMarble Fork,0,NORTH,"quarrymen;whitestone;chisel"\nNo Names,0,WEST,\n')
     teams = {r["team_name"]: r for r in read_team_file(spark, path).collect()}
-    assert teams["Lake Town"]["synonyms"] == "packers;gopacksgo"
+    assert teams["Marble Fork"]["synonyms"] == "quarrymen;whitestone;chisel"
     assert teams["No Names"]["synonyms"] == ""
     loaded = {r["team_name"]: r["synonyms"] for r in TM.load_teams(read_team_file(spark, path)).collect()}
-    assert loaded == {"Harbor City": ["pats"], "Lake Town": ["packers", "gopacksgo"], "No Names": []}
+    assert loaded == {"Quill Bay": ["inkwells"], "Marble Fork": ["quarrymen", "whitestone", "chisel"], "No Names": []}
 
 
 def test_forecast_beats_last_value_on_held_out_run(spark, medium):

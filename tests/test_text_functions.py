@@ -21,7 +21,7 @@ def _one(spark, expr, value, schema="v string"):
     ("###", []),
     ("a#\n", ["a", "\n"]),
     ("no separator", ["no separator"]),
-    ("#NFL #NFL #nfl", ["", "NFL ", "NFL ", "nfl"]),
+    ("#KICKOFF #KICKOFF #kickoff", ["", "KICKOFF ", "KICKOFF ", "kickoff"]),
     (None, None),
 ])
 def test_split_keeps_leading_and_inner_empties(spark, text, pieces):
