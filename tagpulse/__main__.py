@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from tagpulse.plans import feed_jobs, hashtag_jobs, landing_jobs, snapshot_jobs, stream_jobs, team_jobs, text_jobs
+from tagpulse.plans import feed_jobs, hashtag_jobs, insight_jobs, landing_jobs, snapshot_jobs, stream_jobs, team_jobs, text_jobs
 from tagpulse.session import build_session
 
-PLAN_MODULES = (hashtag_jobs, snapshot_jobs, team_jobs, text_jobs, feed_jobs, landing_jobs, stream_jobs)
+PLAN_MODULES = (hashtag_jobs, snapshot_jobs, team_jobs, text_jobs, feed_jobs, landing_jobs, stream_jobs, insight_jobs)
 
 
 def find_job(name: str):

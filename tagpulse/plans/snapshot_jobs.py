@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagpulse.operators import snapshots as S
+from tagpulse.operators.hashtags import hashtag_counts
 from tagpulse.session import job_dir
 from tagpulse.sources import tables
 from tagpulse.sources.exports import export_ordered_json
+from tagpulse.sources.snapshots import read_snapshots, write_snapshot, write_snapshot_series
 
 STORED = ["hashtag", "counter", "run_ts", "written_at"]
 
@@ -55,13 +57,33 @@ def snapshot_row_key(spark: SparkSession, base: str) -> DataFrame:
 
 def export_hashtags_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Publish every stored row (published form) as JSON lines ascending by counter."""
-    out = out or job_dir(spark, "hashtags_export")
-    rows = S.published_rows(_stored(spark, base)).select(
+    return _publish_chart(_stored(spark, base), out or job_dir(spark, "hashtags_export"))
+
+
+def _publish_chart(snapshots: DataFrame, out: str) -> DataFrame:
+    rows = S.published_rows(snapshots).select(
         F.col("hashtag").alias("name"), "counter", F.col("run_ts").alias("timestamp"))
     order = [F.col("counter").asc(), F.col("name").asc(), F.col("timestamp").asc()]
     return export_ordered_json(rows, order, out)
 
 
+def hashtag_chart_refresh(spark: SparkSession, base: str, store: str | None = None, threshold: int = 3,
+                          out: str | None = None) -> DataFrame:
+    """Count the newest run, store it beside all earlier runs, and publish the chart from that store.
+
+    The run is labelled with the last landed hour and replaces an earlier run of that label only.
+    A store that already exists is taken as it is; a new one starts with the stored snapshots.
+    """
+    if store is None:
+        store = job_dir(spark, "chart_snapshots")
+        write_snapshot_series(_stored(spark, base), store)
+    tweets = tables.tweets(spark, base, ["datehour", "entities"])
+    last_hour = tweets.agg(F.max("datehour")).first()[0]
+    if last_hour is not None:
+        write_snapshot(hashtag_counts(tweets, threshold), store, str(last_hour))
+    return _publish_chart(read_snapshots(spark, store), out or job_dir(spark, "chart_export"))
+
+
 # SQL statements (DuckDB dialect) of what the reports above return.
 
 _HOURLY_RUNS_SQL = "SELECT * FROM hashtag_snapshots WHERE regexp_full_match(run_ts, '[0-9]{10}')"

@@ -81,6 +81,24 @@ def export_teams_json(spark: SparkSession, base: str, out: str | None = None) ->
     return export_ordered_json(teams, [F.col("rank").asc(), F.col("teamName").asc()], out, keep_nulls=True)
 
 
+def publish_team_table(spark: SparkSession, base: str, location: str | None = None, table: str | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Store each team's rank and forecast in the teams table, then publish that table by rank.
+
+    Ranks come from the latest snapshot run. The table's contents are replaced whole, so a
+    rerun leaves one row per team.
+    """
+    location, out = location or job_dir(spark, "teams"), out or job_dir(spark, "teams_export")
+    table = table or table_name_for("teams", location)
+    snapshots, team_list = _snapshots(spark, base), tables.team_list(spark, base)
+    ranks = TM.team_ranking(snapshots, team_list).select("team_name", "rank")
+    teams = TM.mention_forecast(snapshots, team_list).drop("rank").join(ranks, "team_name")
+    ensure_table(spark, table, location)
+    write_table(teams.select("team_name", "rank", "id", "division", "forecast", "synonyms"), table)
+    stored = spark.table(table).withColumnRenamed("team_name", "teamName")
+    return export_ordered_json(stored, [F.col("rank").asc(), F.col("teamName").asc()], out, keep_nulls=True)
+
+
 # SQL statements (DuckDB dialect) of what the team jobs return.
 
 # (team, synonym): split on ';', trimmed, lower-cased, empties dropped, each pair once.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tagpulse.functions.text import split_list_text as list_text_pieces
 from tagpulse.operators import text as TX
 from tagpulse.sources import tables
 
@@ -36,8 +37,22 @@ def clean_tag_tokens(spark: SparkSession, base: str) -> DataFrame:
     return TX.clean_tag_tokens(tables.tweets(spark, base, ["id", "entities"]))
 
 
+def split_list_text(spark: SparkSession, base: str) -> DataFrame:
+    """Tags that arrive as one text value per tweet (``[a, b]``), split into clean tags."""
+    tags = F.filter("entities.hashtags.text", lambda t: t.isNotNull())
+    listed = F.concat(F.lit("["), F.array_join(tags, ", "), F.lit("]"))
+    return (tables.tweets(spark, base, ["id", "entities"]).where("entities.hashtags is not null")
+            .select("id", F.posexplode(list_text_pieces(listed)).alias("pos", "token")))
+
+
 # SQL statements (DuckDB dialect) of what the text jobs return.
 
+LIST_TEXT_PIECES_SQL = """
+SELECT id, unnest(range(len(p)))::INTEGER AS pos, unnest(list_transform(p, lambda x: trim(translate(x, '[]', ''), chr(9) || chr(10) || chr(13) || ' '))) AS token
+FROM (SELECT id, string_split('[' || coalesce(array_to_string(list_filter(list_transform(entities.hashtags, lambda h: h.text), lambda t: t IS NOT NULL), ', '), '') || ']', ',') AS p
+      FROM tweets WHERE entities.hashtags IS NOT NULL)
+"""
+
 
 def _pieces_sql(sep: str, name: str) -> str:
     """Split ``text`` with Java's rules: trailing empty pieces dropped, leading and inner kept."""
