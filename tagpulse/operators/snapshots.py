@@ -90,11 +90,16 @@ def top_hashtags(snapshots: DataFrame, k: int = 10) -> DataFrame:
 
 def trending_hashtags(snapshots: DataFrame, k: int = 10) -> DataFrame:
     """Tags whose count grew most from their own previous run into the latest run."""
-    trend = hashtag_trend(snapshots)
+    rows = latest_write_per_run(hourly_runs(snapshots).where(F.col("hashtag") != ""))
     # Deduplication keeps every (hashtag, run) pair, so the latest run is read off the labels alone.
-    latest = hourly_runs(snapshots).where(F.col("hashtag") != "").agg(F.max("run_ts").alias("latest_run"))
+    latest = hourly_runs(snapshots).where(F.col("hashtag") != "").agg(F.max("run_ts")).first()[0]
+    newest_first = Window.partitionBy("hashtag").orderBy(F.col("run_ts").desc())
+    run = F.struct("run_ts", "counter")
     grown = (
-        trend.join(F.broadcast(latest), trend["run_ts"] == latest["latest_run"], "left_semi")
+        rows.withColumn("_n", F.row_number().over(newest_first)).where(F.col("_n") <= 2)
+        .groupBy("hashtag").agg(F.max(run).alias("_last"), F.min(run).alias("_before"), F.count(F.lit(1)).alias("_runs"))
+        .where((F.col("_runs") == 2) & (F.col("_last.run_ts") == F.lit(latest)))
+        .select("hashtag", F.col("_last.counter").alias("counter"), (F.col("_last.counter") - F.col("_before.counter")).alias("delta"))
         .where(F.col("delta").isNotNull())
     )
     top = grown.orderBy(F.col("delta").desc(), F.col("hashtag").asc()).limit(k)
