@@ -201,8 +201,10 @@ def _is_valid(text: str, start: int, end: int, kind: int) -> bool:
 
 
 def train_personal_data(documents: DataFrame, rows: int = 500, longest: int = 20_000) -> PersonalDataModel:
-    """Fit on a bounded sample: ``rows`` texts of at most ``longest`` characters, chosen by a hash of the text."""
-    sample = documents.select("text").where(F.length("text") <= longest).orderBy(F.xxhash64("text")).limit(rows)
+    """Fit on a bounded sample: ``rows`` different texts of at most ``longest`` characters, chosen by their hash."""
+    texts = documents.select("text", F.xxhash64("text").alias("hash")).where(F.length("text") <= longest)
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(rows)
+    sample = texts.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash")
     return PersonalDataModel().fit([r.text for r in sample.collect()])
 
 

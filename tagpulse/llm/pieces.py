@@ -8,11 +8,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 
 import regex
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same pattern for texts of ASCII and western European letters, which the standard library splits faster.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+WESTERN = re.compile(rf"[\x00-\x7f{_LETTERS}]*+")
+WESTERN_PATTERN = rf" ?[{_LETTERS}]++|'(?:[stmd]|re|ve|ll)| ?[0-9]++| ?[^\s{_LETTERS}0-9]++|\s+(?!\S)|\s+"
 MOST_PIECES, LONGEST_PIECE = 1_000_000, 40
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -31,9 +36,12 @@ class PieceCache:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], special: dict[str, int]):
         self.encode, self.special, self.known = encode, special, {}
-        self.split = regex.compile(PATTERN).findall
+        self.split_any, self.split_western = regex.compile(PATTERN).findall, re.compile(WESTERN_PATTERN, re.ASCII).findall
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
+    def split(self, text: str) -> list[str]:
+        return self.split_western(text) if WESTERN.fullmatch(text) else self.split_any(text)
+
     def _pieces(self, text: str) -> list[str]:
         if not self.marks or not any(mark in text for mark in self.special):
             return self.split(text)

@@ -30,6 +30,7 @@ def library():
 def odd_texts(n: int) -> list[str]:
     rng = random.Random(4)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(12))) for _ in range(n)]
+    texts += ["".join(rng.choices(PARTS[:14] + ["ñandú", "\x1c", "\x0b", "_", "×"], k=rng.randrange(12))) for _ in range(n)]
     return texts + ["a" * 5000, "".join(rng.choices("abcde", k=20_000))]
 
 
