@@ -148,8 +148,8 @@ class ToxicityModel:
         return np.maximum.reduceat(scores, owner)
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, toxic_rows: int = 1500, other_rows: int = 8000,
-                   longest: int = 20_000) -> ToxicityModel:
+def train_toxicity(documents: DataFrame, labels: DataFrame, toxic_rows: int = 1500, other_rows: int = 5000,
+                   longest: int = 10_000) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents.
 
     ``labels`` holds doc_id and toxic (rows with a null in either are left out). At most
