@@ -165,7 +165,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     archives = _pieces(spark.read.option("lineSep", MAGIC).text(folder))
     parsed = archives.mapInArrow(partial(_parse_pieces, with_payload=with_payload, keep_data=False), _PIECE)
     chain = work.keep(parsed.groupBy("path").applyInPandas(_follow_chain, f"{_PIECE}, record long, pieces long"), "chain")
-    cut = chain.where("pieces > 1").select("path", "block", "place", "record")
+    # Few records are cut inside their payload; the planner knows the size of a table of its own.
+    cut = work.keep(chain.where("pieces > 1").select("path", "block", "place", "record"), "cut")
     data = archives.mapInArrow(partial(_parse_pieces, with_payload=False, keep_data=True), "path string, block long, place long, size long, data binary")
     joined = (data.join(cut, ["path", "block", "place"]).groupBy("path", "record")
               .agg(F.sort_array(F.collect_list(F.struct("block", "place", "data"))).alias("parts")).select("parts")
