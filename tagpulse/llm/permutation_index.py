@@ -20,7 +20,7 @@ from tagpulse.llm.vectors import best_of, query_blocks, ranked, to_matrix, valid
 
 PIVOTS, NEAREST = 256, 64
 RERANKED = 0.25  # of every shard; keeps recall the same at every size
-SHARD = 10_000
+SHARD = 5000  # vectors; every shard answers a query with its best k
 _PARTS = ("ids", "vectors", "starts", "members", "places")
 FOUND = "query_id long, vec_id long, score double"
 
@@ -30,17 +30,15 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
 
 
-def _shard_rows(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(0, batch.num_rows, SHARD):
-            part = batch.slice(k, SHARD)
-            vectors = to_matrix(part.column("vector"))
-            order = nearest_pivots(vectors, pivots)
-            by_pivot = np.argsort(order.ravel(), kind="stable")
-            starts = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
-            columns = (part.column("vec_id").to_numpy(), vectors, starts.astype(np.int32),
-                       (by_pivot // order.shape[1]).astype(np.int32), (by_pivot % order.shape[1]).astype(np.int16))
-            yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=_PARTS)
+def _shard_row(rows: pa.Table, pivots: np.ndarray) -> pa.Table:
+    """One shard as a row of arrays: its vectors, and what each pivot's inverted file posts."""
+    vectors = to_matrix(rows.column("vector").combine_chunks())
+    order = nearest_pivots(vectors, pivots)
+    by_pivot = np.argsort(order.ravel(), kind="stable")
+    starts = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
+    columns = (rows.column("vec_id").to_numpy(), vectors, starts.astype(np.int32),
+               (by_pivot // order.shape[1]).astype(np.int32), (by_pivot % order.shape[1]).astype(np.int16))
+    return pa.table({name: pa.array([c.tobytes()], pa.binary()) for name, c in zip(_PARTS, columns)})
 
 
 def _search(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, orders: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
@@ -71,7 +69,9 @@ def build_index(vectors: DataFrame, work: Workspace) -> tuple[DataFrame, np.ndar
     pivots = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOTS).toArrow().column("vector").combine_chunks()
     pivots = to_matrix(pivots) if len(pivots) else np.zeros((0, 1))
     pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
-    shards = vectors.repartition("vec_id").mapInArrow(partial(_shard_rows, pivots=pivots), ", ".join(f"{c} binary" for c in _PARTS))
+    count = max(1, -(-vectors.count() // SHARD))
+    shards = vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("shard")).applyInArrow(
+        lambda rows: _shard_row(rows, pivots), ", ".join(f"{c} binary" for c in _PARTS))
     return work.keep(shards, "shards"), pivots
 
 
