@@ -65,6 +65,19 @@ def _minima(shingles: np.ndarray, count: int) -> np.ndarray:
     return least
 
 
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of BITS minima, scrambled: the plain bits of a minimum follow those of its shingle,
+    so that in a small set all functions would share a few random bits."""
+    least = _minima(shingles, BITS)
+    return (((least ^ (least >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(31)).astype(np.uint8)
+
+
+def _most_differing(percent: int) -> int:
+    """In how many bits two sets at the threshold may differ."""
+    unequal = (1 - percent / 100) / 2  # half of the unequal minima differ in their bit
+    return int(BITS * unequal + DEVIATIONS * np.sqrt(BITS * unequal * (1 - unequal)))
+
+
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """SetSketch registers of one set (larger register: smaller exponential minimum)."""
     exponential = -np.log1p(-(_minima(shingles, REGISTERS) + 0.5) / 2.0 ** 32) / RATE
@@ -215,7 +228,7 @@ _WORDS = [f"bits_{k}" for k in range(BITS // 64)]
 
 def _bit_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
-        rows = [np.packbits((_minima(s, BITS) & 1).astype(np.uint8)).view(np.int64) for s in shingle_sets(batch.column("text"), width)]
+        rows = [np.packbits(_bits(s)).view(np.int64) for s in shingle_sets(batch.column("text"), width)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, np.array(rows).reshape(-1, len(_WORDS)).T.copy())],
                                          names=["doc_id", *_WORDS])
 
@@ -224,8 +237,6 @@ def _crossing_pairs(members: DataFrame, documents: DataFrame, width: int, percen
     """Each likely pair of members that share a band but not yet a component, once."""
     bits = (documents.select("doc_id", "text").join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
             .mapInArrow(partial(_bit_rows, width=width), f"doc_id long, {', '.join(f'{w} long' for w in _WORDS)}"))
-    unequal = (1 - percent / 100) / 2  # half of the unequal minima differ in their bit
-    most = int(BITS * unequal + DEVIATIONS * np.sqrt(BITS * unequal * (1 - unequal)))
     differing = " + ".join(f"bit_count({w} ^ {w}_b)" for w in _WORDS)
     blocks = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     bands = members.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
@@ -236,7 +247,7 @@ def _crossing_pairs(members: DataFrame, documents: DataFrame, width: int, percen
     return (left.withColumn("row", own).withColumn("column", each).join(right, ["band", "row", "column"])
             .where(f"""doc_id < doc_id_b and component <> component_b
                        and least(reach, reach_b) * {100 + percent} >= {percent} * (n_shingles + n_shingles_b)
-                       and {differing} <= {most}
+                       and {differing} <= {_most_differing(percent)}
                        and band = array_min(array_intersect(bands, bands_b))""")
             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"),
                     F.col("n_shingles").alias("n_a"), F.col("n_shingles_b").alias("n_b")))

@@ -9,7 +9,9 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from tagpulse.llm.near_duplicates import estimate_similarity, merge_sketches, near_duplicate_groups, shingle_sets, sketch
+from tagpulse.llm.near_duplicates import (
+    _bits, _most_differing, estimate_similarity, merge_sketches, near_duplicate_groups, shingle_sets, sketch,
+)
 
 SCHEMA = "doc_id long, text string, component_id string, band int"
 
@@ -75,3 +77,12 @@ def test_sketches_estimate_and_merge():
     guess = estimate_similarity(sketch(a)[None], sketch(b)[None], np.array([len(a)]), np.array([len(b)]))
     assert abs(guess[0] - true) < 0.15
     assert (merge_sketches(sketch(a), sketch(b)) == sketch(both)).all()
+
+
+def test_bits_keep_short_pairs_at_the_threshold_and_tell_others_apart():
+    rng = np.random.default_rng(8)
+    for size in (5, 10, 15, 20):
+        for _ in range(100):
+            larger = rng.integers(0, 2 ** 64, size, np.uint64)
+            smaller, other = larger[:size * 4 // 5], rng.integers(0, 2 ** 64, size, np.uint64)
+            assert (_bits(larger) != _bits(smaller)).sum() <= _most_differing(80) < (_bits(larger) != _bits(other)).sum()
