@@ -1,10 +1,11 @@
 """Removing passages that repeat across documents, by content-defined chunks of lines.
 
-A text is read as lines: pieces that end at a line break or at the end of a sentence. A
-rolling hash over the hashes of neighbouring lines chooses where chunks end, so the same
-passage falls into the same chunks wherever it stands; a line break always ends a chunk.
-Chunks that occur more than once are compared byte by byte with their first occurrence,
-and all later copies are cut out. Built from DataFrame functions alone.
+A text is cut into chunks of a few words. The letters right at a place alone decide whether a
+chunk ends there, so the same passage falls into the same chunks wherever it stands; line breaks
+and ends of sentences always end one. What is compared are spans: neighbouring chunks that
+together just reach the least number of words. All later copies of a span are cut out, so of a
+longer passage everything goes that lies between its first and its last chunk end. Built from
+DataFrame functions alone.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tagpulse.llm.storage import Workspace, unused_name
 
-LINE_END = r"(?<=\n)|(?<=[.!?]\x20)"
-CUT_ONE_IN = 2  # chunks hold about this many lines inside a paragraph
+# A chunk ends after a line break, a sentence or, every few words, certain pairs of letters.
+CHUNK_END = r"(?<=\n|[.!?]\x20)|(?<=[^a-m]\x20)(?=[^n-z])"
+# Words are read whole and never again, which is several times faster than splitting at CHUNK_END.
+CHUNK = rf"(?=[\s\S])(?:[^\x20\n]*+[\x20\n]++(?!{CHUNK_END}))*+[^\x20\n]*+[\x20\n]*+"
 
 
 def _let(value: Column, use) -> Column:
@@ -23,34 +26,63 @@ def _let(value: Column, use) -> Column:
 
 
 def _content(piece: Column) -> Column:
-    """What is compared: a piece without the space or line break after it."""
+    """What is compared: a piece without the spaces and line breaks after it."""
     return F.rtrim(piece, F.lit(" \n"))
 
 
 def _chunks(text: Column) -> Column:
     """The text as an array of chunks; joined, they give the text back."""
-    def cut(lines: Column) -> Column:
-        def ends(hashes: Column) -> Column:
-            place = F.sequence(F.lit(0), F.size(hashes) - 1)
-            rolling = lambda i: F.xxhash64(hashes[i], F.when(i > 0, hashes[i - 1]))
-            return F.filter(place, lambda i: (i == F.size(hashes) - 1) | F.endswith(lines[i], F.lit("\n"))
-                            | (F.pmod(rolling(i), F.lit(CUT_ONE_IN)) == 0))
+    return F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0))
 
-        def join(last: Column) -> Column:
-            start = lambda k: F.when(k > 0, last[k - 1] + 1).otherwise(0)
-            return F.transform(last, lambda end, k: F.array_join(F.slice(lines, start(k) + 1, end - start(k) + 1), ""))
 
-        return _let(_let(F.transform(lines, lambda line: F.xxhash64(_content(line))), ends), join)
+def _spans(chunks: Column, least_words: int) -> Column:
+    """(place, size, hash) of the shortest spans of ``least_words`` words from each chunk on and up to each chunk.
 
-    return _let(F.split(text, LINE_END), cut)
-
-
-def _long_enough(chunk: Column, words: int) -> Column:
-    return F.size(F.split(chunk, " ", words)) >= words
+    Any run of chunks with that many words is covered by the spans that lie inside it.
+    """
+    def spans(known: Column) -> Column:
+        def shortest(i: Column, step: int) -> Column:
+            found, total = F, F.lit(0)
+            for n in range(1, least_words + 1):
+                start = i if step > 0 else i - n + 1
+                total = total + F.get(known, i + step * (n - 1))["words"]
+                hashes = (F.get(known, start + k)["hash"] for k in range(n))
+                span = F.struct(start.alias("place"), F.lit(n).alias("size"), F.xxhash64(*hashes).alias("hash"))
+                if step < 0:  # one that is long enough without its last chunk is new; others start above
+                    span = F.when(total - known[i]["words"] >= least_words, span)
+                found = found.when(total >= least_words, span)
+            return found
+
+        place = F.sequence(F.lit(0), F.size(known) - 1)
+        both = F.concat(F.transform(place, lambda i: shortest(i, 1)), F.transform(place, lambda i: shortest(i, -1)))
+        return F.filter(both, lambda span: span.isNotNull())
+
+    return _let(F.transform(chunks, lambda c: _let(_content(c), lambda c: F.struct(
+        F.size(F.split(c, " ")).alias("words"), F.xxhash64(c).alias("hash")))), spans)
+
+
+def _digest(chunks: Column, place: Column, size: Column, least_words: int) -> Column:
+    """128 bits of the SHA-256 of a span's text."""
+    parts = (F.when(size > k, F.get(chunks, place + k)) for k in range(least_words))
+    return F.unhex(F.left(F.sha2(_content(F.concat_ws("", *parts)), 256), F.lit(32)))
+
+
+def _cut(chunks: Column, place: Column, size: Column) -> Column:
+    """Which chunks a repeated span takes away: (start, end).
+
+    Across line breaks only whole lines go. What the span has of the lines around them may be a
+    few words that just happen to stand there twice; longer parts have spans of their own.
+    """
+    end = place + size
+    at_border = lambda k: (k == 0) | (k == F.size(chunks)) | F.endswith(F.get(chunks, k - 1), F.lit("\n"))
+    return _let(F.filter(F.sequence(place, end), at_border), lambda borders: F.when(
+        F.exists(borders, lambda k: (k > place) & (k < end)),
+        F.struct(F.array_min(borders).alias("start"), F.array_max(borders).alias("end"))).otherwise(
+        F.struct(place.alias("start"), end.alias("end"))))
 
 
 def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataFrame:
-    """Cut repeated chunks of ``least_words`` words or more from ``text``, but for their first copy.
+    """Cut repeated runs of chunks of ``least_words`` words or more from ``text``, but for their first copy.
 
     Rows come back with all their columns. The first copy is the one with the smallest doc_id,
     then the smallest place in the text; repeats inside one document count too. Texts may end up
@@ -59,30 +91,29 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
     """
     work = Workspace(documents.sparkSession, "line-chunks")
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    chunks = texts.select("doc_id", F.posexplode(_chunks(F.col("text"))).alias("place", "chunk"))
-    places = work.keep(chunks.where(_long_enough(F.col("chunk"), least_words))
-                       .select("doc_id", "place", F.xxhash64(_content(F.col("chunk"))).alias("hash")), "places")
-    first = (places.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("hash", "first"))
+    places = work.keep(texts.select("doc_id", F.inline(_spans(_chunks(F.col("text")), least_words))), "places")
+    repeated = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     # All joins sort and merge, whatever the size: a broadcast would only suit small tables.
-    repeats = work.keep(places.join(first.hint("merge"), "hash"), "repeats")
-
-    wanted = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("place", "hash", "first")).alias("repeats"))
-    found = work.keep(
-        texts.join(wanted.hint("merge"), "doc_id")
-        .select("doc_id", _let(_chunks(F.col("text")), lambda parts: F.transform(
-            "repeats", lambda r: F.struct(r["place"].alias("place"), r["hash"].alias("hash"), r["first"].alias("first"),
-                                          _content(parts[r["place"]]).alias("chunk")))).alias("r"))
-        .select("doc_id", F.inline("r")), "found")
-    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("place") == F.col("first.place"))
-    originals = found.where(is_first).select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
-    copies = (found.where(~is_first).join(originals.hint("merge"), "hash").where("chunk = original")
-              .groupBy("doc_id").agg(F.collect_set("place").alias("copies")))
+    wanted = (places.join(repeated.hint("merge"), "hash").groupBy("doc_id")
+              .agg(F.collect_set(F.struct("place", "size")).alias("spans")))
+
+    # Among so many spans some share a hash by chance; the long digest tells them apart.
+    digests = _let(_chunks(F.col("text")), lambda chunks: F.transform("spans", lambda s: F.struct(
+        s["place"].alias("place"), s["size"].alias("size"), _digest(chunks, s["place"], s["size"], least_words).alias("digest"),
+        _cut(chunks, s["place"], s["size"]).alias("cut"))))
+    found = work.keep(texts.join(wanted.hint("merge"), "doc_id").select("doc_id", F.inline(digests)), "found")
+    first = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("digest", "first"))
+    # A copy that overlaps the first one stays, or the first would lose its end.
+    is_copy = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + F.col("size"))
+    copies = (found.join(first.hint("merge"), "digest").where(is_copy & (F.col("cut.start") < F.col("cut.end")))
+              .groupBy("doc_id").agg(F.collect_set("cut").alias("copies")))
     copies = work.keep(copies, "copies")
 
     cut = unused_name(documents, "copies")
-    rest = _let(_chunks(F.col("text")), lambda parts: F.array_join(
-        F.filter(parts, lambda part, k: ~F.array_contains(cut, k)), ""))
+    gone = F.flatten(F.transform(cut, lambda s: F.sequence(s["start"], s["end"] - 1)))
+    rest = _let(_chunks(F.col("text")), lambda chunks: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), gone), lambda k: chunks[k]), ""))
     return (documents.join(copies.withColumnRenamed("copies", cut).hint("merge"), "doc_id", "left")
             .withColumn("text", F.when(F.col(cut).isNull(), F.col("text")).otherwise(rest))
             .select(*documents.columns))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tagpulse.llm.line_chunks import remove_repeated_chunks
 
 PASSAGE = " ".join(f"Sentence {k} of the shared passage has quite a few words." for k in range(8))
@@ -25,6 +27,30 @@ def test_most_of_a_passage_inside_a_paragraph_goes(spark):
     assert got[2].count("shared passage") <= 3 and OWN[2][:100] in got[2] and OWN[3][-100:] in got[2]
 
 
+def test_a_passage_goes_from_any_surroundings(spark):
+    """Invented word soup: passages of 55 words, without sentences, in the middle of other texts' sentences."""
+    rng = random.Random(11)
+    soup = lambda n: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n))
+    passages = [soup(55) for _ in range(30)]
+    hosts = [(soup(rng.randint(20, 40)), soup(rng.randint(20, 40))) for _ in range(60)]
+    rows = [(i, f"{a} {passages[i % 30]} {b}") for i, (a, b) in enumerate(hosts)]
+    got = dict(cut(spark, rows))
+    left = []
+    for i, (a, b) in enumerate(hosts):
+        if i < 30:
+            assert got[i] == rows[i][1]
+        else:
+            assert got[i].startswith(a) and got[i].endswith(b)
+            left.append(len(got[i].split()) - len(f"{a} {b}".split()))
+    assert max(left) < 40 and sum(left) < 0.2 * 55 * 30
+
+
+def test_short_phrases_side_by_side_are_no_repeat(spark):
+    phrases = ["Out of the blue. ", "As far as we know. ", "In the long run. ", "All of a sudden. "]
+    rows = [(i, p + OWN[i]) for i, p in enumerate(phrases)] + [(9, "".join(phrases) + OWN[5])]
+    assert cut(spark, rows) == rows
+
+
 def test_short_repeats_odd_rows_and_copies(spark):
     rows = [(None, PASSAGE), (1, None), (2, ""), (3, "Yes.\nYes.\nYes."), (4, "Yes.\nNo."), (5, PASSAGE), (6, PASSAGE), (7, "a" * 200_000)]
     got = dict(cut(spark, rows))
