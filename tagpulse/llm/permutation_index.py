@@ -56,7 +56,7 @@ def _search(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: n
                     posted = slice(starts[pivot], starts[pivot + 1])
                     closer[members[posted]] += nearest - np.maximum(places[posted], place)
                 closer[ids == id_] = -1
-                near = np.argpartition(-closer, count - 1)[:count]
+                near = best_of(closer, ids, count)
                 near = near[closer[near] >= 0]
                 scores = vectors[near] @ query
                 best = best_of(scores, ids[near], k)
