@@ -15,15 +15,16 @@ def valid_vectors(rows: DataFrame, id_column: str, vector_column: str, zero: boo
     """(vec_id, vector of doubles) of all vectors without null or non-finite components.
 
     Rows with a null id, empty vectors and, unless ``zero``, vectors of zeros alone take no part,
-    nor do vectors shorter than the table's longest.
+    nor do vectors of another length than most (of equally frequent lengths, the largest counts).
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     vectors = (rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
                .where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & (F.size("vector") > 0)))
     if not zero:
         vectors = vectors.where(F.exists("vector", lambda x: x != 0))
-    longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
-    return vectors.where(F.size("vector") == longest)
+    lengths = vectors.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    usual = lengths.agg(F.max(F.struct("n", "length"))["length"]).first()[0] or 0
+    return vectors.where(F.size("vector") == usual)
 
 
 def to_matrix(column: pa.ListArray) -> np.ndarray:
