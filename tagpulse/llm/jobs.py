@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tagpulse.llm.best_fit_packing import pack_best_fit, token_pieces
 from tagpulse.llm.bpe import token_digests
 from tagpulse.llm.line_chunks import remove_repeated_chunks
 from tagpulse.llm.near_duplicates import near_duplicate_groups
 from tagpulse.llm.packing import pack_by_length, token_lengths
 from tagpulse.llm.permutation_index import nearest_neighbours
 from tagpulse.llm.personal_data import KINDS, train_personal_data, with_personal_data
+from tagpulse.llm.source_audit import source_divergence
 from tagpulse.llm.storage import Workspace
 from tagpulse.llm.token_files import read_token_files, token_checksums, write_token_files
 from tagpulse.llm.top_scores import top_scores
 from tagpulse.llm.toxicity import train_toxicity, with_toxicity
+from tagpulse.llm.vector_codes import encode_vectors, learn_codebooks, whole_vectors
 from tagpulse.llm.warc import page_of, read_archives, write_archives
 from tagpulse.sources.tables import read_table
 
@@ -93,3 +99,26 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
     return read_archives(spark, folder, with_payload=False).select(
         page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """An eight-part code for every embedding, with its error and the total error of its label."""
+    vectors = whole_vectors(read_table(spark, base, "embeddings", ["vec_id", "embedding", "label"]), "vec_id", "embedding", 4096, "label")
+    codebooks = learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(str(int(x)) for x in codebooks.ravel()).encode()).hexdigest()
+    coded = Workspace(spark, "vector-codes").keep(encode_vectors(vectors, codebooks), "coded")
+    of_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents' tokens, packed into as few sequences of 4096 as possible."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_best_fit(token_pieces(read_table(spark, base, "documents", ["doc_id", "text"]), tokenizer, end_id=1)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How far the word use of each language's sources lies apart, and each source's most typical terms."""
+    return source_divergence(read_table(spark, base, "documents", ["lang", "source", "text"]))

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 QUERY_BLOCK = 4096
 
 
-def valid_vectors(rows: DataFrame, id_column: str, vector_column: str, zero: bool) -> DataFrame:
-    """(vec_id, vector of doubles) of all vectors without null or non-finite components.
+def valid_vectors(rows: DataFrame, id_column: str, vector_column: str, zero: bool, *keep: str) -> DataFrame:
+    """(vec_id, vector of doubles, columns to ``keep``) of all vectors without null or non-finite components.
 
     Rows with a null id, empty vectors and, unless ``zero``, vectors of zeros alone take no part,
     nor do vectors of another length than most (of equally frequent lengths, the largest counts).
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    vectors = (rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    vectors = (rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"), *keep)
                .where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & (F.size("vector") > 0)))
     if not zero:
         vectors = vectors.where(F.exists("vector", lambda x: x != 0))
