@@ -1,23 +1,22 @@
-"""Removing passages that repeat across documents, by content-defined chunks of lines.
-
-A text is cut into chunks of a few words. The letters right at a place alone decide whether a
-chunk ends there, so the same passage falls into the same chunks wherever it stands; line breaks
-and ends of sentences always end one. What is compared are spans: neighbouring chunks that
-together just reach the least number of words. All later copies of a span are cut out, so of a
-longer passage everything goes that lies between its first and its last chunk end. Built from
-DataFrame functions alone.
+"""Removing passages that repeat across documents, by content-defined chunks of short lines.
+
+Texts are laid out in short lines of a few words, each ended by the word that stands there. A
+rolling hash over neighbouring lines chooses where chunks end, so a passage falls into the same
+chunks wherever it stands, but for its first and last words. Chunks whose hash occurs more than
+once are copies of the earliest one. Copied chunks that follow each other there too are compared
+with it as one passage, character by character, and widened outwards as long as both texts agree,
+which finds the passage's true ends. Built from DataFrame functions alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tagpulse.llm.storage import Workspace, unused_name
 
-# A chunk ends after a line break, a sentence or, every few words, certain pairs of letters.
-CHUNK_END = r"(?<=\n|[.!?]\x20)|(?<=[^a-m]\x20)(?=[^n-z])"
-# Words are read whole and never again, which is several times faster than splitting at CHUNK_END.
-CHUNK = rf"(?=[\s\S])(?:[^\x20\n]*+[\x20\n]++(?!{CHUNK_END}))*+[^\x20\n]*+[\x20\n]*+"
+LINE_WORDS, CHUNK_LINES = 3, 2  # average sizes: a line ends after every third word, a chunk after every second line
+STEPS = [1 << k for k in range(9, -1, -1)]  # how far a passage is widened: up to 1023 characters a side
+KEY = ["doc_id", "version"]
 
 
 def _let(value: Column, use) -> Column:
@@ -25,95 +24,125 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _content(piece: Column) -> Column:
-    """What is compared: a piece without the spaces and line breaks after it."""
-    return F.rtrim(piece, F.lit(" \n"))
+def _is_break(hashed: Column) -> Column:
+    """Whether a word holds a line break. A few other words count as well: what matters is that they always do."""
+    return hashed.bitwiseAND(F.lit(255)) == 0
+
+
+def _spans(hashes: Column, is_end) -> Column:
+    """Neighbours put together, as (place, size, hash). A span ends where ``is_end(place)`` says so and around line breaks."""
+    last = F.size(hashes) - 1
+    ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | is_end(i) | _is_break(hashes[i]) | _is_break(F.get(hashes, i + 1)))
+    hashed = lambda start, end: F.when(start == end, hashes[end]).otherwise(F.xxhash64(F.slice(hashes, start + 1, end - start + 1)))
+    return _let(ends, lambda ends: F.transform(ends, lambda end, k: _let(
+        F.when(k > 0, ends[F.greatest(k - 1, F.lit(0))] + 1).otherwise(0), lambda start: F.struct(
+            start.alias("place"), (end - start + 1).alias("size"), hashed(start, end).alias("hash")))))
 
 
 def _chunks(text: Column) -> Column:
-    """The text as an array of chunks; joined, they give the text back."""
-    return F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0))
+    """The chunks of a text as (place, size, hash), counted in words from 0."""
+    def of_lines(lines: Column) -> Column:
+        rolled = lambda i: F.xxhash64(lines[F.greatest(i - 1, F.lit(0))]["hash"], lines[i]["hash"])
+        of_chunks = _spans(F.transform(lines, lambda line: line["hash"]), lambda i: rolled(i) % CHUNK_LINES == 0)
+        return F.transform(of_chunks, lambda c: _let(lines[c["place"] + c["size"] - 1], lambda last: F.struct(
+            lines[c["place"]]["place"].alias("place"),
+            (last["place"] + last["size"] - lines[c["place"]]["place"]).alias("size"), c["hash"].alias("hash"))))
 
+    hashes = F.transform(F.split(text, " "), lambda word: F.when(
+        F.contains(word, F.lit("\n")), F.shiftleft(F.xxhash64(word), 8)).otherwise(F.xxhash64(word)))
+    return _let(hashes, lambda hashes: _let(_spans(hashes, lambda i: hashes[i] % LINE_WORDS == 0), of_lines))
 
-def _spans(chunks: Column, least_words: int) -> Column:
-    """(place, size, hash) of the shortest spans of ``least_words`` words from each chunk on and up to each chunk.
 
-    Any run of chunks with that many words is covered by the spans that lie inside it.
+def _passage(text: Column, place: Column, size: Column) -> Column:
+    """(start, core, before, after): some words of a text, where they start, and what stands around them.
+
+    A line break stands for either end of the text, so words always have a blank on both sides.
     """
-    def spans(known: Column) -> Column:
-        def shortest(i: Column, step: int) -> Column:
-            found, total = F, F.lit(0)
-            for n in range(1, least_words + 1):
-                start = i if step > 0 else i - n + 1
-                total = total + F.get(known, i + step * (n - 1))["words"]
-                hashes = (F.get(known, start + k)["hash"] for k in range(n))
-                span = F.struct(start.alias("place"), F.lit(n).alias("size"), F.xxhash64(*hashes).alias("hash"))
-                if step < 0:  # one that is long enough without its last chunk is new; others start above
-                    span = F.when(total - known[i]["words"] >= least_words, span)
-                found = found.when(total >= least_words, span)
-            return found
-
-        place = F.sequence(F.lit(0), F.size(known) - 1)
-        both = F.concat(F.transform(place, lambda i: shortest(i, 1)), F.transform(place, lambda i: shortest(i, -1)))
-        return F.filter(both, lambda span: span.isNotNull())
-
-    return _let(F.transform(chunks, lambda c: _let(_content(c), lambda c: F.struct(
-        F.size(F.split(c, " ")).alias("words"), F.xxhash64(c).alias("hash")))), spans)
-
-
-def _digest(chunks: Column, place: Column, size: Column, least_words: int) -> Column:
-    """128 bits of the SHA-256 of a span's text."""
-    parts = (F.when(size > k, F.get(chunks, place + k)) for k in range(least_words))
-    return F.unhex(F.left(F.sha2(_content(F.concat_ws("", *parts)), 256), F.lit(32)))
-
-
-def _cut(chunks: Column, place: Column, size: Column) -> Column:
-    """Which chunks a repeated span takes away: (start, end).
-
-    Across line breaks only whole lines go. What the span has of the lines around them may be a
-    few words that just happen to stand there twice; longer parts have spans of their own.
+    return _let(F.split(text, " "), lambda words: _let(
+        F.array_join(F.slice(words, place + 1, size), " "), lambda core: _let(
+            F.when(place > 0, F.length(F.array_join(F.slice(words, F.lit(1), place), " ")) + 1).otherwise(0), lambda start: F.struct(
+                start.alias("start"), core.alias("core"),
+                F.right(F.concat(F.lit("\n"), F.substring(text, F.lit(1), start)), F.lit(sum(STEPS))).alias("before"),
+                F.substring(F.concat(text, F.lit("\n")), start + F.length(core) + 1, F.lit(sum(STEPS))).alias("after")))))
+
+
+def _agreeing(a: Column, b: Column) -> Column:
+    """How many characters two texts have in common from their start."""
+    least = F.least(F.length(a), F.length(b))
+    return F.aggregate(F.array(*map(F.lit, STEPS)), F.lit(0), lambda n, step: F.when(
+        (n + step <= least) & (F.substring(a, n + 1, step) == F.substring(b, n + 1, step)), n + step).otherwise(n))
+
+
+def _range(own: Column, first: Column, least_words: int) -> Column:
+    """(start, end) of the whole passage that ``own`` shares with its first copy; null if it is none or too short.
+
+    Only whole words go. Of the lines before the first and after the last line break, fewer than
+    ``least_words`` words stay: they may just happen to stand there twice.
     """
-    end = place + size
-    at_border = lambda k: (k == 0) | (k == F.size(chunks)) | F.endswith(F.get(chunks, k - 1), F.lit("\n"))
-    return _let(F.filter(F.sequence(place, end), at_border), lambda borders: F.when(
-        F.exists(borders, lambda k: (k > place) & (k < end)),
-        F.struct(F.array_min(borders).alias("start"), F.array_max(borders).alias("end"))).otherwise(
-        F.struct(place.alias("start"), end.alias("end"))))
+    blank = lambda text: F.translate(text, "\n", " ")  # a passage may start or end a line in one text alone
+    before = F.right(own["before"], _agreeing(F.reverse(blank(own["before"])), F.reverse(blank(first["before"]))))
+    after = F.left(own["after"], _agreeing(blank(own["after"]), blank(first["after"])))
+    before = F.regexp_replace(before, r"^[^ \n]*(?: |(?=\n))", "")
+    after = F.regexp_extract(after, r"(?s)^.*[ \n]", 0)
+    few = rf"(?:[^ \n]* ){{0,{least_words - 2}}}[^ \n]*"
 
+    def trimmed(whole: Column) -> Column:
+        return _let(F.regexp_replace(whole["text"], f"^{few}\\n", ""), lambda rest: _let(
+            whole["start"] + F.length(whole["text"]) - F.length(rest), lambda start: _let(
+                F.regexp_replace(rest, f"\\n{few}$", "\n"), lambda rest: F.when(
+                    F.regexp_count(rest, F.lit(r"[^ \n]+")) >= least_words, F.struct(start.alias("start"), (start + F.length(rest)).alias("end"))))))
+
+    whole = F.struct(F.concat(before, own["core"], after).alias("text"), (own["start"] - F.length(before)).alias("start"))
+    return F.when(own["core"] == first["core"], _let(whole, trimmed))
 
-def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataFrame:
-    """Cut repeated runs of chunks of ``least_words`` words or more from ``text``, but for their first copy.
 
-    Rows come back with all their columns. The first copy is the one with the smallest doc_id,
-    then the smallest place in the text; repeats inside one document count too. Texts may end up
-    empty; null texts and rows without a doc_id stay as they are and repeat nothing. Of rows that
-    share a doc_id, each loses what any of them loses at the same place.
+def _without(text: Column, ranges: Column) -> Column:
+    """The text without some ranges, which may overlap."""
+    start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
+    return F.aggregate(F.sort_array(ranges), start, lambda done, r: F.struct(
+        F.concat(done["kept"], F.substring(text, done["at"] + 1, F.greatest(r["start"] - done["at"], F.lit(0)))).alias("kept"),
+        F.greatest(done["at"], r["end"]).alias("at")), lambda done: F.concat(done["kept"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataFrame:
+    """Cut passages of ``least_words`` words or more from ``text`` that an earlier text, or this one, already holds.
+
+    All such passages go that are whole lines, and others if they hold nearly as many words in
+    whole chunks, as those of 50 words practically always do. Rows come back with all their
+    columns. Earlier means a smaller doc_id, then a smaller hash of the text, then a smaller place
+    in it. Texts may end up empty; null texts and rows without a doc_id stay as they are and repeat
+    nothing. Rows that share a doc_id are texts of their own, unless they are equal: then they
+    count as one and lose the same.
     """
     work = Workspace(documents.sparkSession, "line-chunks")
-    texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    places = work.keep(texts.select("doc_id", F.inline(_spans(_chunks(F.col("text")), least_words))), "places")
-    repeated = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    texts = documents.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    chunks = work.keep(texts.select(*KEY, F.inline(_chunks(F.col("text")))), "chunks")
+    first = (chunks.groupBy("hash").agg(F.min(F.struct(*KEY, "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("hash", "first"))
+    # Lines that a text repeats over and over follow the copy before them, not the first one.
+    previous = F.lag(F.struct(*KEY, "place")).over(Window.partitionBy(*KEY, "hash").orderBy("place"))
     # All joins sort and merge, whatever the size: a broadcast would only suit small tables.
-    wanted = (places.join(repeated.hint("merge"), "hash").groupBy("doc_id")
-              .agg(F.collect_set(F.struct("place", "size")).alias("spans")))
-
-    # Among so many spans some share a hash by chance; the long digest tells them apart.
-    digests = _let(_chunks(F.col("text")), lambda chunks: F.transform("spans", lambda s: F.struct(
-        s["place"].alias("place"), s["size"].alias("size"), _digest(chunks, s["place"], s["size"], least_words).alias("digest"),
-        _cut(chunks, s["place"], s["size"]).alias("cut"))))
-    found = work.keep(texts.join(wanted.hint("merge"), "doc_id").select("doc_id", F.inline(digests)), "found")
-    first = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("digest", "first"))
-    # A copy that overlaps the first one stays, or the first would lose its end.
-    is_copy = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + F.col("size"))
-    copies = (found.join(first.hint("merge"), "digest").where(is_copy & (F.col("cut.start") < F.col("cut.end")))
-              .groupBy("doc_id").agg(F.collect_set("cut").alias("copies")))
-    copies = work.keep(copies, "copies")
-
-    cut = unused_name(documents, "copies")
-    gone = F.flatten(F.transform(cut, lambda s: F.sequence(s["start"], s["end"] - 1)))
-    rest = _let(_chunks(F.col("text")), lambda chunks: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), gone), lambda k: chunks[k]), ""))
-    return (documents.join(copies.withColumnRenamed("copies", cut).hint("merge"), "doc_id", "left")
-            .withColumn("text", F.when(F.col(cut).isNull(), F.col("text")).otherwise(rest))
+    copies = (chunks.join(first.hint("merge"), "hash").withColumn("previous", previous)
+              .withColumn("source", F.explode(F.array_distinct(F.array("first", "previous"))))
+              .where(F.struct(*KEY, "place") != F.col("source"))
+              .select(*KEY, "place", "size", *(F.col(f"source.{k}").alias(f"first_{k}") for k in KEY),
+                      (F.col("place") - F.col("source.place")).alias("shift")))
+    # Of chunks that follow each other, each starts behind the sizes of all before it.
+    same = [*KEY, "first_doc_id", "first_version", "shift"]
+    before = F.sum("size").over(Window.partitionBy(*same).orderBy("place"))
+    passages = work.keep(
+        copies.distinct().withColumn("run", F.col("place") + F.col("size") - before).groupBy(*same, "run")
+        .agg(F.min("place").alias("place"), F.sum("size").cast("int").alias("size"))
+        .where(F.col("size") >= least_words - 2), "passages")  # the first and last word of a line stand beside its breaks
+
+    sources = texts.select(*(F.col(k).alias(f"first_{k}") for k in KEY), "text").dropDuplicates(["first_doc_id", "first_version"])
+    found = (passages.join(sources.hint("merge"), ["first_doc_id", "first_version"])
+             .select(*KEY, "place", "size", _passage(F.col("text"), F.col("place") - F.col("shift"), F.col("size")).alias("first"))
+             .groupBy(*KEY).agg(F.collect_list(F.struct("place", "size", "first")).alias("found")))  # no more than the text itself holds
+    key, found_name = unused_name(documents, "version"), unused_name(documents, "found")
+    found = work.keep(found, "found").withColumnsRenamed({"version": key, "found": found_name})
+    ranges = F.filter(F.transform(found_name, lambda p: _range(
+        _passage(F.col("text"), p["place"], p["size"]), p["first"], least_words)), lambda r: r.isNotNull())
+    return (documents.withColumn(key, F.xxhash64("text")).join(found.hint("merge"), ["doc_id", key], "left")
+            .withColumn("text", F.when(F.col(found_name).isNull(), F.col("text")).otherwise(_without(F.col("text"), ranges)))
             .select(*documents.columns))

@@ -59,3 +59,22 @@ def test_short_repeats_odd_rows_and_copies(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_what_goes_stood_before_and_what_stays_is_new(spark):
+    """Invented texts of several lines that share passages, against a search for common words in plain Python."""
+    rng = random.Random(6)
+    soup = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) + rng.choice(["", "", "", ".", "\nx"]) for _ in range(n))
+    passages = [soup(rng.randint(50, 120)) for _ in range(8)]
+    rows = [(i, rng.choice(" \n").join([soup(rng.randint(0, 60)), *rng.sample(passages, 2), soup(rng.randint(0, 60))])) for i in range(40)]
+    got = dict(cut(spark, rows))
+    runs = lambda text, n: {tuple(words[k:k + n]) for words in [text.split()] for k in range(len(words) - n + 1)}
+    seen_50, seen_10, seen_words = set(), set(), set()
+    for i, text in rows:
+        fresh = [w for w in text.split() if w not in seen_words]
+        assert [w for w in got[i].split() if w in set(fresh)] == fresh  # nothing new is lost
+        assert not runs(got[i], 50) & seen_50
+        assert len(got[i]) == len(text) or runs(text, 10) & seen_10
+        seen_50 |= runs(text, 50)
+        seen_10 |= runs(text, 10)
+        seen_words |= set(text.split())
