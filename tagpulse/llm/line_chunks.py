@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tagpulse.llm.storage import Workspace, unused_name
 
 LINE_WORDS, CHUNK_LINES = 3, 2  # average sizes: a line ends after every third word, a chunk after every second line
-STEPS = [1 << k for k in range(9, -1, -1)]  # how far a passage is widened: up to 1023 characters a side
+STEPS = [1 << k for k in range(8, -1, -1)]  # how far a passage is widened: up to 511 characters a side
+NEARBY = 32  # chunks around a passage that may belong to it in part
 KEY = ["doc_id", "version"]
+MARK = "\x01"  # stands behind the end of a line or chunk while a text is cut
 
 
 def _let(value: Column, use) -> Column:
@@ -24,53 +26,45 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _is_break(hashed: Column) -> Column:
-    """Whether a word holds a line break. A few other words count as well: what matters is that they always do."""
-    return hashed.bitwiseAND(F.lit(255)) == 0
-
-
-def _spans(hashes: Column, is_end) -> Column:
-    """Neighbours put together, as (place, size, hash). A span ends where ``is_end(place)`` says so and around line breaks."""
-    last = F.size(hashes) - 1
-    ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | is_end(i) | _is_break(hashes[i]) | _is_break(F.get(hashes, i + 1)))
-    hashed = lambda start, end: F.when(start == end, hashes[end]).otherwise(F.xxhash64(F.slice(hashes, start + 1, end - start + 1)))
-    return _let(ends, lambda ends: F.transform(ends, lambda end, k: _let(
-        F.when(k > 0, ends[F.greatest(k - 1, F.lit(0))] + 1).otherwise(0), lambda start: F.struct(
-            start.alias("place"), (end - start + 1).alias("size"), hashed(start, end).alias("hash")))))
+def _joined(pieces: Column, is_end, between: str) -> Column:
+    """Pieces put together again, up to those where ``is_end(piece, place)`` says so; line breaks stand alone."""
+    marked = F.transform(pieces, lambda piece, k: F.when(F.contains(piece, F.lit("\n")), F.concat(F.lit(MARK), piece, F.lit(MARK)))
+                         .when(is_end(piece, k), F.concat(piece, F.lit(MARK))).otherwise(piece))
+    return F.split(F.array_join(marked, between), MARK)
 
 
 def _chunks(text: Column) -> Column:
-    """The chunks of a text as (place, size, hash), counted in words from 0."""
+    """The text as an array of chunks; joined, they give the text back."""
+    words = F.split(F.replace(text, F.lit(MARK), F.lit("\x02")), " ")
+    lines = _joined(words, lambda word, _: F.xxhash64(word) % LINE_WORDS == 0, " ")
+
     def of_lines(lines: Column) -> Column:
-        rolled = lambda i: F.xxhash64(lines[F.greatest(i - 1, F.lit(0))]["hash"], lines[i]["hash"])
-        of_chunks = _spans(F.transform(lines, lambda line: line["hash"]), lambda i: rolled(i) % CHUNK_LINES == 0)
-        return F.transform(of_chunks, lambda c: _let(lines[c["place"] + c["size"] - 1], lambda last: F.struct(
-            lines[c["place"]]["place"].alias("place"),
-            (last["place"] + last["size"] - lines[c["place"]]["place"]).alias("size"), c["hash"].alias("hash"))))
+        rolled = lambda hashes, k: F.xxhash64(hashes[F.greatest(k - 1, F.lit(0))], hashes[k])
+        return _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _joined(
+            lines, lambda _, k: rolled(hashes, k) % CHUNK_LINES == 0, ""))
 
-    hashes = F.transform(F.split(text, " "), lambda word: F.when(
-        F.contains(word, F.lit("\n")), F.shiftleft(F.xxhash64(word), 8)).otherwise(F.xxhash64(word)))
-    return _let(hashes, lambda hashes: _let(_spans(hashes, lambda i: hashes[i] % LINE_WORDS == 0), of_lines))
+    return _let(lines, of_lines)
 
 
-def _passage(text: Column, place: Column, size: Column) -> Column:
-    """(start, core, before, after): some words of a text, where they start, and what stands around them.
+def _passage(chunks: Column, place: Column, size: Column) -> Column:
+    """(start, core, before, after): some chunks of a text, where they start, and what stands around them.
 
-    A line break stands for either end of the text, so words always have a blank on both sides.
+    A line break stands for either end of the text.
     """
-    return _let(F.split(text, " "), lambda words: _let(
-        F.array_join(F.slice(words, place + 1, size), " "), lambda core: _let(
-            F.when(place > 0, F.length(F.array_join(F.slice(words, F.lit(1), place), " ")) + 1).otherwise(0), lambda start: F.struct(
-                start.alias("start"), core.alias("core"),
-                F.right(F.concat(F.lit("\n"), F.substring(text, F.lit(1), start)), F.lit(sum(STEPS))).alias("before"),
-                F.substring(F.concat(text, F.lit("\n")), start + F.length(core) + 1, F.lit(sum(STEPS))).alias("after")))))
+    some = lambda first, n: F.array_join(F.slice(chunks, first + 1, n), "")
+    near = F.greatest(place - NEARBY, F.lit(0))
+    # Only what is close to the passage is compared; line breaks beyond it do no harm.
+    return F.struct(
+        F.length(some(F.lit(0), place)).cast("int").alias("start"), some(place, size).alias("core"),
+        F.right(F.concat(F.lit("\n"), some(near, place - near)), F.lit(sum(STEPS))).alias("before"),
+        F.left(F.concat(some(place + size, F.lit(NEARBY)), F.lit("\n")), F.lit(sum(STEPS))).alias("after"))
 
 
 def _agreeing(a: Column, b: Column) -> Column:
     """How many characters two texts have in common from their start."""
-    least = F.least(F.length(a), F.length(b))
-    return F.aggregate(F.array(*map(F.lit, STEPS)), F.lit(0), lambda n, step: F.when(
-        (n + step <= least) & (F.substring(a, n + 1, step) == F.substring(b, n + 1, step)), n + step).otherwise(n))
+    return _let(F.struct(a.alias("a"), b.alias("b"), F.least(F.length(a), F.length(b)).alias("least")), lambda of: F.aggregate(
+        F.array(*map(F.lit, STEPS)), F.lit(0), lambda n, step: F.when(
+            (n + step <= of["least"]) & (F.substring(of["a"], n + 1, step) == F.substring(of["b"], n + 1, step)), n + step).otherwise(n)))
 
 
 def _range(own: Column, first: Column, least_words: int) -> Column:
@@ -79,15 +73,15 @@ def _range(own: Column, first: Column, least_words: int) -> Column:
     Only whole words go. Of the lines before the first and after the last line break, fewer than
     ``least_words`` words stay: they may just happen to stand there twice.
     """
-    blank = lambda text: F.translate(text, "\n", " ")  # a passage may start or end a line in one text alone
+    blank = lambda text: F.replace(text, F.lit("\n"), F.lit(" "))  # a passage may start or end a line in one text alone
     before = F.right(own["before"], _agreeing(F.reverse(blank(own["before"])), F.reverse(blank(first["before"]))))
     after = F.left(own["after"], _agreeing(blank(own["after"]), blank(first["after"])))
-    before = F.regexp_replace(before, r"^[^ \n]*(?: |(?=\n))", "")
+    before = F.regexp_replace(before, r"^[^ \n]*(?: |(?=\n)|$)", "")
     after = F.regexp_extract(after, r"(?s)^.*[ \n]", 0)
     few = rf"(?:[^ \n]* ){{0,{least_words - 2}}}[^ \n]*"
 
     def trimmed(whole: Column) -> Column:
-        return _let(F.regexp_replace(whole["text"], f"^{few}\\n", ""), lambda rest: _let(
+        return _let(F.regexp_replace(whole["text"], f"^{few}\\n|^ ", ""), lambda rest: _let(
             whole["start"] + F.length(whole["text"]) - F.length(rest), lambda start: _let(
                 F.regexp_replace(rest, f"\\n{few}$", "\n"), lambda rest: F.when(
                     F.regexp_count(rest, F.lit(r"[^ \n]+")) >= least_words, F.struct(start.alias("start"), (start + F.length(rest)).alias("end"))))))
@@ -115,8 +109,11 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
     count as one and lose the same.
     """
     work = Workspace(documents.sparkSession, "line-chunks")
-    texts = documents.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    chunks = work.keep(texts.select(*KEY, F.inline(_chunks(F.col("text")))), "chunks")
+    version = F.xxhash64("text").alias("version")
+    texts = work.keep(documents.where("doc_id is not null and text is not null").select("doc_id", version, _chunks(F.col("text")).alias("chunks")), "texts")
+    spaces = F.length("chunk") - F.length(F.replace("chunk", F.lit(" ")))  # one before every word
+    chunks = work.keep(texts.select(*KEY, F.posexplode("chunks").alias("place", "chunk")).select(
+        *KEY, "place", spaces.alias("words"), F.xxhash64("chunk").alias("hash")), "chunks")
     first = (chunks.groupBy("hash").agg(F.min(F.struct(*KEY, "place")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("hash", "first"))
     # Lines that a text repeats over and over follow the copy before them, not the first one.
@@ -125,24 +122,24 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
     copies = (chunks.join(first.hint("merge"), "hash").withColumn("previous", previous)
               .withColumn("source", F.explode(F.array_distinct(F.array("first", "previous"))))
               .where(F.struct(*KEY, "place") != F.col("source"))
-              .select(*KEY, "place", "size", *(F.col(f"source.{k}").alias(f"first_{k}") for k in KEY),
+              .select(*KEY, "place", "words", *(F.col(f"source.{k}").alias(f"first_{k}") for k in KEY),
                       (F.col("place") - F.col("source.place")).alias("shift")))
-    # Of chunks that follow each other, each starts behind the sizes of all before it.
+    # Chunks in a row have places that rise with their rank.
     same = [*KEY, "first_doc_id", "first_version", "shift"]
-    before = F.sum("size").over(Window.partitionBy(*same).orderBy("place"))
+    rank = F.row_number().over(Window.partitionBy(*same).orderBy("place"))
     passages = work.keep(
-        copies.distinct().withColumn("run", F.col("place") + F.col("size") - before).groupBy(*same, "run")
-        .agg(F.min("place").alias("place"), F.sum("size").cast("int").alias("size"))
-        .where(F.col("size") >= least_words - 2), "passages")  # the first and last word of a line stand beside its breaks
-
-    sources = texts.select(*(F.col(k).alias(f"first_{k}") for k in KEY), "text").dropDuplicates(["first_doc_id", "first_version"])
-    found = (passages.join(sources.hint("merge"), ["first_doc_id", "first_version"])
-             .select(*KEY, "place", "size", _passage(F.col("text"), F.col("place") - F.col("shift"), F.col("size")).alias("first"))
-             .groupBy(*KEY).agg(F.collect_list(F.struct("place", "size", "first")).alias("found")))  # no more than the text itself holds
-    key, found_name = unused_name(documents, "version"), unused_name(documents, "found")
-    found = work.keep(found, "found").withColumnsRenamed({"version": key, "found": found_name})
-    ranges = F.filter(F.transform(found_name, lambda p: _range(
-        _passage(F.col("text"), p["place"], p["size"]), p["first"], least_words)), lambda r: r.isNotNull())
+        copies.distinct().withColumn("run", F.col("place") - rank).groupBy(*same, "run")
+        .agg(F.min("place").alias("place"), F.count(F.lit(1)).cast("int").alias("size"), F.sum("words").alias("words"))
+        .where(F.col("words") >= least_words - 2), "passages")  # the first and last word of a line stand beside its breaks
+
+    known = texts.dropDuplicates(KEY)
+    sources = known.select(*(F.col(k).alias(f"first_{k}") for k in KEY), "chunks")
+    firsts = (passages.join(sources.hint("merge"), ["first_doc_id", "first_version"])
+              .select(*KEY, "place", "size", _passage(F.col("chunks"), F.col("place") - F.col("shift"), F.col("size")).alias("first")))
+    compared = _let(_passage(F.col("chunks"), F.col("place"), F.col("size")), lambda own: _range(own, F.col("first"), least_words))
+    key, ranges = unused_name(documents, "version"), unused_name(documents, "ranges")
+    found = work.keep(firsts.join(known.hint("merge"), KEY).select(*KEY, compared.alias("range"))
+                      .groupBy(*KEY).agg(F.collect_set("range").alias("ranges")), "ranges").withColumnsRenamed({"version": key, "ranges": ranges})
     return (documents.withColumn(key, F.xxhash64("text")).join(found.hint("merge"), ["doc_id", key], "left")
-            .withColumn("text", F.when(F.col(found_name).isNull(), F.col("text")).otherwise(_without(F.col("text"), ranges)))
+            .withColumn("text", F.when(F.col(ranges).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(ranges))))
             .select(*documents.columns))
