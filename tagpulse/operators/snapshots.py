@@ -22,6 +22,12 @@ def _newest_first() -> list[Column]:
     return [F.col("run_ts").desc(), F.col("written_at").desc(), F.col("counter").desc_nulls_last()]
 
 
+def prunable_rank() -> Column:
+    """A row's place among its hashtag's rows of hourly runs, newest first; null for rows with other labels."""
+    hourly = F.col("run_ts").rlike(RUN_LABEL_PATTERN)
+    return F.when(hourly, F.row_number().over(Window.partitionBy("hashtag", hourly).orderBy(*_newest_first())))
+
+
 def latest_write_per_run(snapshots: DataFrame) -> DataFrame:
     """One row per (hashtag, run_ts): the latest write, ties to the larger counter.
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tagpulse.functions.text import keyword_entries, text_tokens
 from tagpulse.functions.time import epoch_hour, header_millis
+from tagpulse.operators import audience as A
 from tagpulse.operators.hashtags import hashtag_occurrences
 from tagpulse.operators.snapshots import hourly_runs
 from tagpulse.operators.teams import team_mentions_by_hour
+from tagpulse.session import ensure_utc, job_dir
 from tagpulse.sources import tables
 from tagpulse.sources.feed import object_lines
 
@@ -25,6 +27,28 @@ def hashtag_first_seen(spark: SparkSession, base: str) -> DataFrame:
         F.min("datehour").alias("first_datehour"), F.min("run_ts").alias("first_run_ts"))
 
 
+def hashtag_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """When each tag flared up: its runs of uses less than two hours apart."""
+    ensure_utc(spark)
+    return A.hashtag_bursts(tables.tweets(spark, base, ["created_at", "entities"]))
+
+
+def audience_reach(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Estimated different authors over the last day, week and season, at every landed hour.
+
+    Each hour's summary is stored, so any other span can be estimated without reading tweets again.
+    """
+    store = store or job_dir(spark, "author_sketches")
+    A.hourly_author_sketches(tables.tweets(spark, base, ["datehour", "user"])).write.mode("overwrite").parquet(store)
+    sketches = spark.read.schema("datehour int, authors binary").parquet(store)
+    return A.audience_reach(sketches, authors_day=24, authors_week=168, authors_season=None)
+
+
+def hashtag_author_spread(spark: SparkSession, base: str) -> DataFrame:
+    """How many authors carry each tag and how much the busiest adds, to tell trends from one account's flood."""
+    return A.hashtag_author_spread(tables.tweets(spark, base, ["user", "entities"]))
+
+
 def hashtag_pairs(spark: SparkSession, base: str) -> DataFrame:
     """How often, and how exclusively, two tags are used in the same tweet, to find further nicknames."""
     tags = F.array_sort(F.array_distinct(F.filter("entities.hashtags.text", lambda t: t.isNotNull() & (t != ""))))
@@ -172,3 +196,27 @@ hits AS (SELECT list_name, entry, r, count(*) OVER (PARTITION BY list_name, r) A
          WHERE tokens IS NOT NULL AND list_has_all(tokens, string_split_regex(entry, '\s+')))
 SELECT e.list_name, e.entry, count(r) AS n_posts, count(r) FILTER (n = 1) AS n_only FROM entries e LEFT JOIN hits h USING (list_name, entry) GROUP BY ALL
 """
+
+HASHTAG_BURSTS_SQL = """
+WITH uses AS (
+    SELECT h.text AS hashtag, used_at FROM (
+        SELECT unnest(entities.hashtags) AS h, CASE WHEN regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) .*')
+            THEN try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') END AS used_at FROM tweets)
+    WHERE h.text <> '' AND used_at IS NOT NULL
+), marked AS (
+    SELECT *, coalesce(used_at - lag(used_at) OVER (PARTITION BY hashtag ORDER BY used_at) >= INTERVAL 2 HOUR, true) AS starts FROM uses
+), numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY hashtag ORDER BY used_at ROWS UNBOUNDED PRECEDING) AS burst FROM marked
+)
+SELECT hashtag, min(used_at) AS burst_start, max(used_at) AS burst_end, count(*) AS n_uses FROM numbered GROUP BY hashtag, burst
+"""
+
+HASHTAG_AUTHOR_SPREAD_SQL = """
+WITH uses AS (
+    SELECT h.text AS hashtag, author, count(*) AS n
+    FROM (SELECT unnest(entities.hashtags) AS h, "user".screen_name AS author FROM tweets) WHERE h.text <> '' GROUP BY ALL
+)
+SELECT hashtag, sum(n)::BIGINT AS n_uses, count(author) AS n_authors,
+       coalesce(max(n) FILTER (author IS NOT NULL), 0) / sum(n)::DOUBLE AS top_share
+FROM uses GROUP BY hashtag
+"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagpulse.operators import snapshots as S
-from tagpulse.operators.hashtags import hashtag_counts
-from tagpulse.session import job_dir
+from tagpulse.operators.hashtags import hashtag_counts, hour_tag_counts
+from tagpulse.session import checkpoint_root, job_dir, table_name_for
 from tagpulse.sources import tables
+from tagpulse.sources.count_history import count_history, read_history, write_history
 from tagpulse.sources.exports import export_ordered_json
-from tagpulse.sources.snapshots import read_snapshots, write_snapshot, write_snapshot_series
+from tagpulse.sources.snapshots import create_store, prune_store, read_snapshots, write_snapshot, write_snapshot_series
 
 STORED = ["hashtag", "counter", "run_ts", "written_at"]
 
@@ -23,6 +24,24 @@ def scan_hashtag_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return tables.hashtag_snapshots(spark, base, ["hashtag", "counter", "run_ts"])
 
 
+def hashtag_count_history(spark: SparkSession, base: str, store: str | None = None, threshold: int = 3) -> DataFrame:
+    """Store every tag's running count as changes; ``count_history.snapshot_at`` reads any run's snapshot back."""
+    store = store or job_dir(spark, "count_history")
+    checkpoint_root(spark)
+    hour_tags = hour_tag_counts(tables.tweets(spark, base, ["datehour", "entities"])).checkpoint()
+    write_history(count_history(hour_tags, threshold), store)
+    return read_history(spark, store)
+
+
+def prune_snapshot_store(spark: SparkSession, base: str, root: str | None = None, versions: int = 3) -> DataFrame:
+    """Put all stored rows into a store, delete all but each tag's newest ones, and report what every run lost."""
+    root = root or job_dir(spark, "snapshot_store")
+    checkpoint_root(spark)
+    table = table_name_for("snapshots", root)
+    create_store(_stored(spark, base), table, root)
+    return prune_store(spark, table, root, versions)
+
+
 def distinct_snapshot_rows(spark: SparkSession, base: str) -> DataFrame:
     return S.distinct_rows(_stored(spark, base))
 
@@ -160,3 +179,27 @@ SELECT row_number() OVER (ORDER BY counter, hashtag, run_ts)::BIGINT AS position
        hashtag AS name, counter, run_ts AS timestamp
 FROM ({_PUBLISHED_SQL})
 """
+
+COUNT_HISTORY_SQL = """
+WITH hourly AS (
+    SELECT datehour, h.text AS hashtag, count(*) AS n
+    FROM (SELECT datehour, unnest(entities.hashtags) AS h FROM tweets) WHERE h.text <> '' GROUP BY ALL
+), totals AS (
+    SELECT hashtag, datehour, sum(n) OVER w AS counter, lead(datehour) OVER w AS next_use
+    FROM hourly WINDOW w AS (PARTITION BY hashtag ORDER BY datehour)
+)
+SELECT hashtag, counter::BIGINT AS counter, datehour::VARCHAR AS from_run,
+       (SELECT max(datehour) FROM tweets t WHERE t.datehour < next_use)::VARCHAR AS to_run
+FROM totals WHERE counter >= 3
+"""
+
+PRUNED_RUNS_SQL = """
+WITH ranked AS (
+    SELECT run_ts, regexp_full_match(run_ts, '[0-9]{10}') AS hourly, row_number() OVER (
+        PARTITION BY hashtag, regexp_full_match(run_ts, '[0-9]{10}')
+        ORDER BY run_ts DESC, written_at DESC, counter DESC NULLS LAST) AS place
+    FROM hashtag_snapshots
+)
+SELECT run_ts, count(*) FILTER (NOT hourly OR place <= 3) AS n_kept, count(*) FILTER (hourly AND place > 3) AS n_deleted
+FROM ranked GROUP BY run_ts
+"""
