@@ -30,14 +30,15 @@ def audience_reach(sketches: DataFrame, **spans: int | None) -> DataFrame:
         "datehour", *(estimate(hours).alias(name) for name, hours in spans.items()))
 
 
-def hashtag_bursts(tweets: DataFrame, gap: str = "2 hours") -> DataFrame:
-    """Each tag's runs of uses without a pause of ``gap``: (hashtag, burst_start, burst_end, n_uses).
+def hashtag_bursts(tweets: DataFrame, pause_seconds: int = 7200) -> DataFrame:
+    """Each tag's runs of uses without a pause of ``pause_seconds`` or more: (hashtag, burst_start, burst_end, n_uses).
 
     Uses are counted per second first, so a tag that fills a third of the feed is a bounded
     number of rows when its sessions are put together.
     """
     uses = (hashtag_occurrences(tweets.withColumn("event_time", parse_created_at(F.col("created_at"))).where("event_time is not null"), "event_time")
             .groupBy("hashtag", "event_time").agg(F.count(F.lit(1)).alias("n")))
+    gap = f"{pause_seconds * 1_000_000 - 1} microseconds"  # sessions that just touch would be joined
     return (uses.groupBy("hashtag", F.session_window("event_time", gap))
             .agg(F.min("event_time").alias("burst_start"), F.max("event_time").alias("burst_end"), F.sum("n").alias("n_uses"))
             .drop("session_window"))

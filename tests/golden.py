@@ -18,15 +18,13 @@ GOLDEN_POSTS = [
     '"entities":{"urls":[],"user_mentions":[],"hashtags":[{"text":"Anchors"},{"text":"comets"}]}}',
 ]
 
-# Teams and nicknames are made up for the tests.
+# Teams and nicknames are made up for the tests: one leads, two share a nickname, two have no mentions.
 GOLDEN_TEAMS = [
-    ("Harbor City", 0, "EAST", "dockside;anchors"),
-    ("Lake Town", 0, "NORTH", "mistral"),
-    ("Peach Valley", 0, "SOUTH", ""),
-    ("Rain Sound", 0, "WEST", "comets"),
-    ("Bay Ridge", 0, "WEST", "lanterns;17;glowcrew"),
-    ("Dust Plain", 0, "SOUTH", "coyotes"),
-    ("Iron Hill", 0, "NORTH", "miners"),
+    ("Copper Kites", 0, "SUNRISE", "kites;anchors"),
+    ("Velvet Oxen", 0, "SUNSET", "oxen;88;comets"),
+    ("Paper Tigers", 0, "SUNRISE", "comets"),
+    ("Quiet Storks", 0, "SUNSET", ""),
+    ("Night Bakers", 0, "SUNSET", "dough"),
 ]
 
 

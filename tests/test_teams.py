@@ -24,10 +24,7 @@ def _as_snapshot(counts, run_ts):
 def test_golden_ranking_ties_and_unmentioned(spark):
     snaps = _as_snapshot(hashtag_counts(golden_posts(spark), 1), "2017020700")
     ranked = {r["team_name"]: (r["rank"], r["mentions"]) for r in TM.team_ranking(snaps, golden_teams(spark)).collect()}
-    assert ranked["Harbor City"] == (1, 2)
-    assert ranked["Rain Sound"] == (2, 1)
-    assert {name: rank for name, (rank, _) in ranked.items() if rank == 3} == {
-        "Lake Town": 3, "Peach Valley": 3, "Bay Ridge": 3, "Dust Plain": 3, "Iron Hill": 3}
+    assert ranked == {"Copper Kites": (1, 2), "Velvet Oxen": (2, 1), "Paper Tigers": (2, 1), "Quiet Storks": (4, 0), "Night Bakers": (4, 0)}
 
 
 def test_shared_synonym_counts_for_both_teams_once_each(spark):
@@ -40,8 +37,8 @@ def test_shared_synonym_counts_for_both_teams_once_each(spark):
 
 def test_teams_table_ids_and_synonyms(spark):
     teams = {r["team_name"]: r for r in TM.load_teams(golden_teams(spark)).collect()}
-    assert [teams[n]["id"] for n in sorted(teams)] == list(range(1, 8))
-    assert teams["Bay Ridge"]["synonyms"] == ["lanterns", "17", "glowcrew"] and teams["Bay Ridge"]["forecast"] is None
+    assert [teams[n]["id"] for n in sorted(teams)] == list(range(1, 6))
+    assert teams["Velvet Oxen"]["synonyms"] == ["oxen", "88", "comets"] and teams["Velvet Oxen"]["forecast"] is None
 
 
 def test_records_by_count_orders_ties_by_name(spark):
