@@ -8,6 +8,7 @@ from tagpulse.functions.text import keyword_entries, text_tokens
 from tagpulse.functions.time import epoch_hour, header_millis
 from tagpulse.operators import audience as A
 from tagpulse.operators.hashtags import hashtag_occurrences
+from tagpulse.operators import suggestions as SG
 from tagpulse.operators.snapshots import hourly_runs
 from tagpulse.operators.teams import team_mentions_by_hour
 from tagpulse.session import ensure_utc, job_dir
@@ -27,6 +28,17 @@ def hashtag_first_seen(spark: SparkSession, base: str) -> DataFrame:
         F.min("datehour").alias("first_datehour"), F.min("run_ts").alias("first_run_ts"))
 
 
+def team_nickname_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Tags that misspell or contain a team's nickname, to be added to the team list."""
+    return SG.team_nickname_candidates(tables.tweets(spark, base, ["entities"]), tables.team_list(spark, base))
+
+
+def keyword_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Tags to add to each keyword list: typical of its posts, but matched by none of its entries."""
+    lists = tables.read_table(spark, base, "track_lists", ["list_name", "keywords"]).collect()  # one short row per list
+    return SG.keyword_suggestions(tables.tweets(spark, base, ["text", "entities"]), {r.list_name: r.keywords for r in lists})
+
+
 def hashtag_bursts(spark: SparkSession, base: str) -> DataFrame:
     """When each tag flared up: its runs of uses less than two hours apart."""
     ensure_utc(spark)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tagpulse.session import ensure_utc, job_dir
 from tagpulse.sources import tables
 from tagpulse.sources.snapshots import read_snapshots, write_snapshot
-from tagpulse.streaming import feed_stream as FS
+from tagpulse.streaming import feed_stream as FS, live_tables as LT
 
 
 def _feed_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -45,6 +45,23 @@ def ingest_feed_sampled(spark: SparkSession, base: str) -> DataFrame:
     return ingest_feed(spark, base, "sample")
 
 
+def unique_feed_tweets(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """A stored table with one row per tweet of the feed, however often a line is delivered."""
+    work = work or job_dir(spark, "unique_tweets")
+    table = os.path.join(work, "table")
+    _run(LT.start_unique_tweets(_feed_stream(spark, base), table, os.path.join(work, "checkpoint")))
+    return LT.read_unique_tweets(spark, table)
+
+
+def live_team_mentions(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Each team's mentions in the feed, counted while it arrives."""
+    work = work or job_dir(spark, "team_mentions")
+    counts = os.path.join(work, "counts")
+    _run(LT.start_team_mentions(_feed_stream(spark, base), tables.team_list(spark, base), counts,
+                                os.path.join(work, "board"), os.path.join(work, "checkpoint")))
+    return LT.team_mentions(spark, counts)
+
+
 def late_data_recount_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     ensure_utc(spark)
     work = work or job_dir(spark, "late_recount")
