@@ -116,11 +116,12 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
         *KEY, "place", spaces.alias("words"), F.xxhash64("chunk").alias("hash")), "chunks")
     first = (chunks.groupBy("hash").agg(F.min(F.struct(*KEY, "place")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("hash", "first"))
-    # Lines that a text repeats over and over follow the copy before them, not the first one.
+    # What a text repeats over and over follows the copy before it, not the first one.
     previous = F.lag(F.struct(*KEY, "place")).over(Window.partitionBy(*KEY, "hash").orderBy("place"))
     # All joins sort and merge, whatever the size: a broadcast would only suit small tables.
     copies = (chunks.join(first.hint("merge"), "hash").withColumn("previous", previous)
-              .withColumn("source", F.explode(F.array_distinct(F.array("first", "previous"))))
+              .withColumn("source", F.explode(F.when(
+                  F.struct(*KEY) == F.struct(*(F.col(f"first.{k}") for k in KEY)), F.array("previous")).otherwise(F.array("first", "previous"))))
               .where(F.struct(*KEY, "place") != F.col("source"))
               .select(*KEY, "place", "words", *(F.col(f"source.{k}").alias(f"first_{k}") for k in KEY),
                       (F.col("place") - F.col("source.place")).alias("shift")))
