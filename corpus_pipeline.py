@@ -14,7 +14,7 @@ from tagpulse.llm.line_chunks import remove_repeated_chunks
 from tagpulse.llm.near_duplicates import near_duplicate_groups
 from tagpulse.llm.packing import pack_by_length, token_lengths
 from tagpulse.llm.personal_data import mask_personal_data, train_personal_data
-from tagpulse.llm.storage import Workspace
+from tagpulse.llm.storage import Workspace, unused_name
 from tagpulse.llm.toxicity import train_toxicity, with_toxicity
 from tagpulse.sources.tables import read_table
 
@@ -31,9 +31,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates, the one with the smallest doc_id."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near-duplicates, the one that is stored first.
+
+    Rows are told apart by a number of their own, so texts that share a doc_id, or have none, are
+    documents like all others.
+    """
+    row = unused_name(docs, "row")
+    numbered = Workspace(spark, "numbered").keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    groups = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"))
+    return numbered.join(groups.where(~F.col("kept")).select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
