@@ -9,8 +9,9 @@ likelihood over both sketches drops hopeless ones, and the full sets decide.
 Copies of one set are folded into a class before anything is compared. Large bands are not
 expanded into all pairs: a pivot is compared with every member, and linked members fall into
 one component, twice over with different pivots. Members of a band that still belong to
-different components are then compared in blocks, by one bit of many minima and by how many
-shingles they can have in common at most, and only likely pairs go on.
+different components are then compared in blocks, by which bits an odd number of their shingles
+falls on, by one bit of many minima and by how many shingles they can have in common at most.
+Only likely pairs go on.
 """
 
 from __future__ import annotations
@@ -72,6 +73,15 @@ def _bits(shingles: np.ndarray) -> np.ndarray:
     return (((least ^ (least >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(31)).astype(np.uint8)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of BITS places, whether an odd number of the set's shingles falls on it.
+
+    Every shingle that only one of two sets holds changes one place, so two sets never differ in
+    more places than shingles. This bound loses no link and is nearly exact for small differences.
+    """
+    return (np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).astype(np.uint8)
+
+
 def _most_differing(percent: int) -> int:
     """In how many bits two sets at the threshold may differ."""
     unequal = (1 - percent / 100) / 2  # half of the unequal minima differ in their bit
@@ -223,12 +233,13 @@ def _pivot_pairs(members: DataFrame, order: list[str]) -> DataFrame:
         F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("pivot.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
 
 
-_WORDS = [f"bits_{k}" for k in range(BITS // 64)]
+_PARITY_WORDS, _BIT_WORDS = ([f"{name}_{k}" for k in range(BITS // 64)] for name in ("parities", "bits"))
+_WORDS = _PARITY_WORDS + _BIT_WORDS
 
 
 def _bit_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
-        rows = [np.packbits(_bits(s)).view(np.int64) for s in shingle_sets(batch.column("text"), width)]
+        rows = [np.packbits((_parities(s), _bits(s))).view(np.int64) for s in shingle_sets(batch.column("text"), width)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, np.array(rows).reshape(-1, len(_WORDS)).T.copy())],
                                          names=["doc_id", *_WORDS])
 
@@ -237,7 +248,7 @@ def _crossing_pairs(members: DataFrame, documents: DataFrame, width: int, percen
     """Each likely pair of members that share a band but not yet a component, once."""
     bits = (documents.select("doc_id", "text").join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
             .mapInArrow(partial(_bit_rows, width=width), f"doc_id long, {', '.join(f'{w} long' for w in _WORDS)}"))
-    differing = " + ".join(f"bit_count({w} ^ {w}_b)" for w in _WORDS)
+    parities, bits_apart = (" + ".join(f"bit_count({w} ^ {w}_b)" for w in words) for words in (_PARITY_WORDS, _BIT_WORDS))
     blocks = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     bands = members.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
     left = work.keep(members.join(blocks, "band").join(bands, "doc_id").join(bits, "doc_id"), "crossing")
@@ -247,7 +258,8 @@ def _crossing_pairs(members: DataFrame, documents: DataFrame, width: int, percen
     return (left.withColumn("row", own).withColumn("column", each).join(right, ["band", "row", "column"])
             .where(f"""doc_id < doc_id_b and component <> component_b
                        and least(reach, reach_b) * {100 + percent} >= {percent} * (n_shingles + n_shingles_b)
-                       and {differing} <= {_most_differing(percent)}
+                       and {100 + percent} * ({parities}) <= {100 - percent} * (n_shingles + n_shingles_b)
+                       and {bits_apart} <= {_most_differing(percent)}
                        and band = array_min(array_intersect(bands, bands_b))""")
             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"),
                     F.col("n_shingles").alias("n_a"), F.col("n_shingles_b").alias("n_b")))

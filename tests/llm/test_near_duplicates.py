@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from tagpulse.llm.near_duplicates import (
-    _bits, _most_differing, estimate_similarity, merge_sketches, near_duplicate_groups, shingle_sets, sketch,
+    _bits, _most_differing, _parities, estimate_similarity, merge_sketches, near_duplicate_groups, shingle_sets, sketch,
 )
 
 SCHEMA = "doc_id long, text string, component_id string, band int"
@@ -86,3 +86,14 @@ def test_bits_keep_short_pairs_at_the_threshold_and_tell_others_apart():
             larger = rng.integers(0, 2 ** 64, size, np.uint64)
             smaller, other = larger[:size * 4 // 5], rng.integers(0, 2 ** 64, size, np.uint64)
             assert (_bits(larger) != _bits(smaller)).sum() <= _most_differing(80) < (_bits(larger) != _bits(other)).sum()
+
+
+def test_parities_never_differ_in_more_places_than_the_sets_differ_in_shingles():
+    rng = np.random.default_rng(9)
+    for size in (1, 10, 200, 5000):
+        for share in (0, 0.1, 0.5, 1):
+            a = rng.integers(0, 2 ** 64, size, np.uint64)
+            b = np.concatenate((a[int(size * share):], rng.integers(0, 2 ** 64, size // 3, np.uint64)))
+            apart = len(np.setxor1d(a, b))
+            found = int((_parities(a) != _parities(b)).sum())
+            assert found <= apart and (apart > 100 or found >= 0.8 * apart)
