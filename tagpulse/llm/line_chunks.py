@@ -1,11 +1,12 @@
 """Removing passages that repeat across documents, by content-defined chunks of short lines.
 
-Texts are laid out in short lines of a few words, each ended by the word that stands there. A
-rolling hash over neighbouring lines chooses where chunks end, so a passage falls into the same
-chunks wherever it stands, but for its first and last words. Chunks whose hash occurs more than
-once are copies of the earliest one. Copied chunks that follow each other there too are compared
-with it as one passage, character by character, and widened outwards as long as both texts agree,
-which finds the passage's true ends. Built from DataFrame functions alone.
+Texts are laid out in short lines of a few words, each ended by a word of a certain length. A
+rolling hash over neighbouring lines chooses where chunks end: where it is smaller than on either
+side. A passage thus falls into the same chunks wherever it stands, but for its first and last
+words. Chunks whose hash occurs more than once are copies of the earliest one. Copied chunks that
+follow each other there too are compared with it as one passage, character by character, and
+widened outwards as long as both texts agree, which finds the passage's true ends. Built from
+DataFrame functions alone.
 """
 
 from __future__ import annotations
@@ -14,11 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tagpulse.llm.storage import Workspace, unused_name
 
-LINE_WORDS, CHUNK_LINES = 3, 2  # average sizes: a line ends after every third word, a chunk after every second line
-STEPS = [1 << k for k in range(8, -1, -1)]  # how far a passage is widened: up to 511 characters a side
-NEARBY = 32  # chunks around a passage that may belong to it in part
-KEY = ["doc_id", "version"]
-MARK = "\x01"  # stands behind the end of a line or chunk while a text is cut
+LINE_END = r" (?<=(?<!\S)(?:\S{3}|\S{6,7}) )"  # the blank after about every third word, in any language that parts words by blanks
+STEPS = [1 << k for k in range(7, -1, -1)]  # how far a passage is widened: up to 255 characters a side
+MARK = "\x01"  # stands between the chunks of a text
 
 
 def _let(value: Column, use) -> Column:
@@ -26,38 +25,58 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _joined(pieces: Column, is_end, between: str) -> Column:
-    """Pieces put together again, up to those where ``is_end(piece, place)`` says so; line breaks stand alone."""
-    marked = F.transform(pieces, lambda piece, k: F.when(F.contains(piece, F.lit("\n")), F.concat(F.lit(MARK), piece, F.lit(MARK)))
-                         .when(is_end(piece, k), F.concat(piece, F.lit(MARK))).otherwise(piece))
-    return F.split(F.array_join(marked, between), MARK)
+def _marked(text: Column) -> Column:
+    """The text with a mark between its chunks. ``_plain`` gives the text back."""
+    def of_paragraph(paragraph: Column) -> Column:
+        least = lambda rolled, k: (F.get(rolled, k) < F.get(rolled, k - 1)) & (F.get(rolled, k) < F.get(rolled, k + 1))
+        return _let(F.split(paragraph, LINE_END), lambda lines: F.when(F.size(lines) < 4, paragraph).otherwise(_let(
+            F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _let(
+                F.transform(hashes, lambda own, k: own.bitwiseXOR(F.shiftleft(F.get(hashes, k - 1), 1))), lambda rolled: F.array_join(
+                    F.transform(lines, lambda line, k: F.when(least(rolled, k - 1), F.concat(F.lit(MARK), line)).otherwise(line)), " ")))))
 
+    escaped = F.replace(F.replace(text, F.lit("\x02"), F.lit("\x02b")), F.lit(MARK), F.lit("\x02a"))
+    return F.array_join(F.transform(F.split(escaped, r"\n(?!\n)"), of_paragraph), "\n" + MARK)
 
-def _chunks(text: Column) -> Column:
-    """The text as an array of chunks; joined, they give the text back."""
-    words = F.split(F.replace(text, F.lit(MARK), F.lit("\x02")), " ")
-    lines = _joined(words, lambda word, _: F.xxhash64(word) % LINE_WORDS == 0, " ")
 
-    def of_lines(lines: Column) -> Column:
-        rolled = lambda hashes, k: F.xxhash64(hashes[F.greatest(k - 1, F.lit(0))], hashes[k])
-        return _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _joined(
-            lines, lambda _, k: rolled(hashes, k) % CHUNK_LINES == 0, ""))
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit(MARK), F.lit(""))
 
-    return _let(lines, of_lines)
 
+def _bytes(text: Column, first: Column, size: Column) -> Column:
+    return F.substring(text.cast("binary"), first, size).cast("string")
 
-def _passage(chunks: Column, place: Column, size: Column) -> Column:
-    """(start, core, before, after): some chunks of a text, where they start, and what stands around them.
 
-    A line break stands for either end of the text.
+def _blank(text: Column) -> Column:
+    """A passage may start or end a line in one text alone, so line breaks count as blanks."""
+    return F.replace(text, F.lit("\n"), F.lit(" "))
+
+
+def _plain(unmarked: Column) -> Column:
+    return F.replace(F.replace(unmarked, F.lit("\x02a"), F.lit(MARK)), F.lit("\x02b"), F.lit("\x02"))
+
+
+def _passage(text: Column, place: Column, size: Column) -> Column:
+    """(start, core, before, after): some chunks of a marked text, where they start, and what stands around them.
+
+    Places in a text count its bytes, so that finding one takes no walk over all characters before it.
+    A line break stands for either end of the text. What parts the last word from the next belongs to ``after``.
     """
-    some = lambda first, n: F.array_join(F.slice(chunks, first + 1, n), "")
-    near = F.greatest(place - NEARBY, F.lit(0))
-    # Only what is close to the passage is compared; line breaks beyond it do no harm.
-    return F.struct(
-        F.length(some(F.lit(0), place)).cast("int").alias("start"), some(place, size).alias("core"),
-        F.right(F.concat(F.lit("\n"), some(near, place - near)), F.lit(sum(STEPS))).alias("before"),
-        F.left(F.concat(some(place + size, F.lit(NEARBY)), F.lit("\n")), F.lit(sum(STEPS))).alias("after"))
+    reach = sum(STEPS)
+    upto = lambda n: F.call_function("substring_index", text, F.lit(MARK), n)
+    ends = F.struct(upto(place).alias("before"), upto(place + size).alias("whole"))
+
+    def cut(of: Column) -> Column:
+        skipped = F.octet_length(of["before"])
+        section = _unmarked(_bytes(of["whole"], skipped + 1, F.octet_length(of["whole"])))
+        core = F.left(section, F.length(F.rtrim(_blank(section))))
+        rest = F.octet_length(of["whole"]) - F.octet_length(section) + F.octet_length(core)
+        near = lambda text, first: F.make_valid_utf8(_unmarked(_bytes(text, first, F.lit(2 * reach))))
+        return F.struct(
+            (skipped - F.greatest(place - 1, F.lit(0))).alias("start"), core.alias("core"),
+            F.right(F.concat(F.lit("\n"), near(of["before"], F.lit(-2 * reach))), F.lit(reach)).alias("before"),
+            F.left(F.concat(near(text, rest + 1), F.lit("\n")), F.lit(reach)).alias("after"))
+
+    return _let(ends, cut)
 
 
 def _agreeing(a: Column, b: Column) -> Column:
@@ -73,29 +92,34 @@ def _range(own: Column, first: Column, least_words: int) -> Column:
     Only whole words go. Of the lines before the first and after the last line break, fewer than
     ``least_words`` words stay: they may just happen to stand there twice.
     """
-    blank = lambda text: F.replace(text, F.lit("\n"), F.lit(" "))  # a passage may start or end a line in one text alone
-    before = F.right(own["before"], _agreeing(F.reverse(blank(own["before"])), F.reverse(blank(first["before"]))))
-    after = F.left(own["after"], _agreeing(blank(own["after"]), blank(first["after"])))
+    before = F.right(own["before"], _agreeing(F.reverse(_blank(own["before"])), F.reverse(_blank(first["before"]))))
+    after = F.left(own["after"], _agreeing(_blank(own["after"]), _blank(first["after"])))
     before = F.regexp_replace(before, r"^[^ \n]*(?: |(?=\n)|$)", "")
     after = F.regexp_extract(after, r"(?s)^.*[ \n]", 0)
     few = rf"(?:[^ \n]* ){{0,{least_words - 2}}}[^ \n]*"
 
+    enough = rf"^[ \n]*+(?:[^ \n]++[ \n]++){{{least_words - 1}}}[^ \n]"
+    size = F.octet_length
+
     def trimmed(whole: Column) -> Column:
         return _let(F.regexp_replace(whole["text"], f"^{few}\\n|^ ", ""), lambda rest: _let(
-            whole["start"] + F.length(whole["text"]) - F.length(rest), lambda start: _let(
+            whole["start"] + size(whole["text"]) - size(rest), lambda start: _let(
                 F.regexp_replace(rest, f"\\n{few}$", "\n"), lambda rest: F.when(
-                    F.regexp_count(rest, F.lit(r"[^ \n]+")) >= least_words, F.struct(start.alias("start"), (start + F.length(rest)).alias("end"))))))
+                    F.rlike(rest, F.lit(enough)), F.struct(start.alias("start"), (start + size(rest)).alias("end"))))))
 
-    whole = F.struct(F.concat(before, own["core"], after).alias("text"), (own["start"] - F.length(before)).alias("start"))
-    return F.when(own["core"] == first["core"], _let(whole, trimmed))
+    whole = _let(before, lambda before: F.struct(F.concat(before, own["core"], after).alias("text"), (own["start"] - size(before)).alias("start")))
+    return F.when(_blank(own["core"]) == _blank(first["core"]), _let(whole, trimmed))
 
 
 def _without(text: Column, ranges: Column) -> Column:
-    """The text without some ranges, which may overlap."""
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
-    return F.aggregate(F.sort_array(ranges), start, lambda done, r: F.struct(
-        F.concat(done["kept"], F.substring(text, done["at"] + 1, F.greatest(r["start"] - done["at"], F.lit(0)))).alias("kept"),
-        F.greatest(done["at"], r["end"]).alias("at")), lambda done: F.concat(done["kept"], F.substring(text, done["at"] + 1, F.length(text))))
+    """The text without some ranges of bytes, which may overlap."""
+    def cut(text: Column) -> Column:
+        start = F.struct(F.lit(b"").alias("kept"), F.lit(0).alias("at"))
+        return F.aggregate(F.sort_array(ranges), start, lambda done, r: F.struct(
+            F.concat(done["kept"], F.substring(text, done["at"] + 1, F.greatest(r["start"] - done["at"], F.lit(0)))).alias("kept"),
+            F.greatest(done["at"], r["end"]).alias("at")), lambda done: F.concat(done["kept"], F.substring(text, done["at"] + 1, F.length(text))))
+
+    return _let(text.cast("binary"), cut).cast("string")
 
 
 def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataFrame:
@@ -103,44 +127,44 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
 
     All such passages go that are whole lines, and others if they hold nearly as many words in
     whole chunks, as those of 50 words practically always do. Rows come back with all their
-    columns. Earlier means a smaller doc_id, then a smaller hash of the text, then a smaller place
-    in it. Texts may end up empty; null texts and rows without a doc_id stay as they are and repeat
-    nothing. Rows that share a doc_id are texts of their own, unless they are equal: then they
-    count as one and lose the same.
+    columns. Earlier means a smaller doc_id, then an earlier row, then a smaller place in the text.
+    Texts may end up empty; null texts and rows without a doc_id stay as they are and repeat
+    nothing. Rows that share a doc_id are texts of their own.
     """
     work = Workspace(documents.sparkSession, "line-chunks")
-    version = F.xxhash64("text").alias("version")
-    texts = work.keep(documents.where("doc_id is not null and text is not null").select("doc_id", version, _chunks(F.col("text")).alias("chunks")), "texts")
-    spaces = F.length("chunk") - F.length(F.replace("chunk", F.lit(" ")))  # one before every word
-    chunks = work.keep(texts.select(*KEY, F.posexplode("chunks").alias("place", "chunk")).select(
-        *KEY, "place", spaces.alias("words"), F.xxhash64("chunk").alias("hash")), "chunks")
-    first = (chunks.groupBy("hash").agg(F.min(F.struct(*KEY, "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("hash", "first"))
-    # What a text repeats over and over follows the copy before it, not the first one.
-    previous = F.lag(F.struct(*KEY, "place")).over(Window.partitionBy(*KEY, "hash").orderBy("place"))
+    row, ranges = unused_name(documents, "row"), unused_name(documents, "ranges")
+    numbered = work.keep(documents.withColumn("text", _marked(F.col("text"))).withColumn(row, F.monotonically_increasing_id()), "texts")
+    texts = numbered.select(F.col(row).alias("row"), "text")
+    trimmed = F.rtrim(_blank(F.col("chunk")))
+    chunks = work.keep(
+        numbered.where("doc_id is not null").select("doc_id", F.col(row).alias("row"), F.posexplode(F.split("text", MARK)).alias("place", "chunk"))
+        .select("doc_id", "row", "place", (F.length("chunk") - F.length(F.replace("chunk", F.lit(" ")))).alias("words"), trimmed.alias("chunk"))
+        .where("chunk <> ''").withColumn("chunk", F.xxhash64("chunk")), "chunks")
+    first = (chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("chunk", "first.row", "first.place").toDF("chunk", "first_row", "first_place"))
     # All joins sort and merge, whatever the size: a broadcast would only suit small tables.
-    copies = (chunks.join(first.hint("merge"), "hash").withColumn("previous", previous)
-              .withColumn("source", F.explode(F.when(
-                  F.struct(*KEY) == F.struct(*(F.col(f"first.{k}") for k in KEY)), F.array("previous")).otherwise(F.array("first", "previous"))))
-              .where(F.struct(*KEY, "place") != F.col("source"))
-              .select(*KEY, "place", "words", *(F.col(f"source.{k}").alias(f"first_{k}") for k in KEY),
-                      (F.col("place") - F.col("source.place")).alias("shift")))
+    # One shuffle by text serves all that follows up to the passages.
+    copies = chunks.drop("doc_id").join(first.hint("merge"), "chunk").repartition("row")
+    # What a text repeats over and over follows the copy before it, not the first one.
+    previous = F.lag("place").over(Window.partitionBy("row", "chunk").orderBy("place"))
+    source = lambda row, place: F.struct(F.col(row).alias("row"), F.col(place).alias("place"))
+    sources = F.filter(F.array(F.when(F.col("first_row") != F.col("row"), source("first_row", "first_place")),
+                               F.when(F.col("previous").isNotNull(), source("row", "previous"))), lambda s: s.isNotNull())
+    followed = (copies.withColumn("previous", previous).select("row", "place", "words", F.explode(sources).alias("source"))
+                .select("row", "place", "words", F.col("source.row").alias("first_row"), (F.col("place") - F.col("source.place")).alias("shift")))
     # Chunks in a row have places that rise with their rank.
-    same = [*KEY, "first_doc_id", "first_version", "shift"]
-    rank = F.row_number().over(Window.partitionBy(*same).orderBy("place"))
+    same = ["row", "first_row", "shift"]
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*same).orderBy("place"))
     passages = work.keep(
-        copies.distinct().withColumn("run", F.col("place") - rank).groupBy(*same, "run")
+        followed.withColumn("run", run).groupBy(*same, "run")
         .agg(F.min("place").alias("place"), F.count(F.lit(1)).cast("int").alias("size"), F.sum("words").alias("words"))
-        .where(F.col("words") >= least_words - 2), "passages")  # the first and last word of a line stand beside its breaks
-
-    known = texts.dropDuplicates(KEY)
-    sources = known.select(*(F.col(k).alias(f"first_{k}") for k in KEY), "chunks")
-    firsts = (passages.join(sources.hint("merge"), ["first_doc_id", "first_version"])
-              .select(*KEY, "place", "size", _passage(F.col("chunks"), F.col("place") - F.col("shift"), F.col("size")).alias("first")))
-    compared = _let(_passage(F.col("chunks"), F.col("place"), F.col("size")), lambda own: _range(own, F.col("first"), least_words))
-    key, ranges = unused_name(documents, "version"), unused_name(documents, "ranges")
-    found = work.keep(firsts.join(known.hint("merge"), KEY).select(*KEY, compared.alias("range"))
-                      .groupBy(*KEY).agg(F.collect_set("range").alias("ranges")), "ranges").withColumnsRenamed({"version": key, "ranges": ranges})
-    return (documents.withColumn(key, F.xxhash64("text")).join(found.hint("merge"), ["doc_id", key], "left")
-            .withColumn("text", F.when(F.col(ranges).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(ranges))))
+        .where(F.col("words") >= least_words - 2).drop("run", "words"), "passages")  # no blank follows the last word of a line
+
+    firsts = passages.join(texts.withColumnRenamed("row", "first_row").hint("merge"), "first_row").select(
+        "row", "place", "size", _passage(F.col("text"), F.col("place") - F.col("shift"), F.col("size")).alias("first"))
+    compared = _let(_passage(F.col("text"), F.col("place"), F.col("size")), lambda own: _range(own, F.col("first"), least_words))
+    found = work.keep(firsts.join(texts.hint("merge"), "row").select("row", compared.alias("range"))
+                      .groupBy("row").agg(F.collect_set("range").alias("ranges")), "ranges").toDF(row, ranges)
+    return (numbered.join(found.hint("merge"), row, "left").withColumn("text", _unmarked(F.col("text")))
+            .withColumn("text", _plain(F.when(F.col(ranges).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(ranges)))))
             .select(*documents.columns))

@@ -78,3 +78,16 @@ def test_what_goes_stood_before_and_what_stays_is_new(spark):
         seen_50 |= runs(text, 50)
         seen_10 |= runs(text, 10)
         seen_words |= set(text.split())
+
+
+def test_other_scripts_and_control_characters_come_through(spark):
+    """Invented text: what surrounds a shared passage may hold letters of several bytes and the marks used inside."""
+    own = [f"{k} Übergröße für \x01 alle{k} \x02a Mädchen{k}, 東京{k} で \x02b 会いましょう{k} 😀 {k}" for k in range(5)]
+    shared = " ".join(f"Größe {k} дорога ведёт через старый лес к реке, où l'été finit 東京 {k * k}." for k in range(8))
+    rows = [(1, f"{own[0]}\n{shared}\n{own[1]}"), (2, f"{own[2]}\n{shared}\n{own[3]}"), (3, own[4])]
+    assert cut(spark, rows) == [rows[0], (2, f"{own[2]}\n{own[3]}"), rows[2]]
+
+
+def test_texts_with_one_doc_id_are_told_apart(spark):
+    rows = [(1, OWN[0]), (1, PASSAGE), (1, PASSAGE), (2, PASSAGE)]
+    assert sorted(cut(spark, rows)) == sorted([(1, OWN[0]), (1, PASSAGE), (1, ""), (2, "")])
