@@ -67,6 +67,28 @@ def team_mentions_by_hour(tweets: DataFrame, team_list: DataFrame) -> DataFrame:
     )
 
 
+def team_rivalries(tweets: DataFrame, team_list: DataFrame) -> DataFrame:
+    """Per landed hour, the two teams that most tweets name together; teams that tie for the most all appear.
+
+    A tweet names two teams together when it holds a nickname of each that the other doesn't list.
+    Only tags that name a team are shuffled, and a tweet's pairs are formed from its own few tags.
+    """
+    tags = F.array_distinct(F.transform("entities.hashtags.text", F.lower))
+    # Tweets are numbered before their tags are listed: one number per tweet, not per tag.
+    numbered = tweets.select("datehour", tags.alias("tags"), F.monotonically_increasing_id().alias("tweet"))
+    named = (_match(numbered.select("datehour", "tweet", F.explode("tags").alias("hashtag")), team_synonyms(team_list))
+             .groupBy("datehour", "tweet").agg(F.collect_list(F.struct("team_name", F.lower("hashtag").alias("tag"))).alias("named"))
+             .withColumn("teams", F.array_sort(F.array_distinct("named.team_name"))).where(F.size("teams") > 1))
+    pairs = (named.select("datehour", "named", "teams", F.posexplode("teams").alias("place", "team_a"))
+             .select("datehour", "named", "team_a", F.explode(F.expr("slice(teams, place + 2, size(teams))")).alias("team_b")))
+    of = lambda team: F.transform(F.filter("named", lambda n: n["team_name"] == F.col(team)), lambda n: n["tag"])
+    alone = lambda one, other: F.size(F.array_except(of(one), of(other))) > 0
+    counted = (pairs.where(alone("team_a", "team_b") & alone("team_b", "team_a"))
+               .groupBy("datehour", "team_a", "team_b").agg(F.count(F.lit(1)).alias("n_posts")))
+    place = F.rank().over(Window.partitionBy("datehour").orderBy(F.desc("n_posts")))
+    return counted.withColumn("place", place).where("place = 1").drop("place")
+
+
 def _run_mentions(rows: DataFrame, team_list: DataFrame) -> DataFrame:
     """Sum of matching counters per (run_ts, team) from deduplicated snapshot rows."""
     rows = rows.where(F.col("hashtag") != "").withColumn("counter", F.coalesce("counter", F.lit(0)))

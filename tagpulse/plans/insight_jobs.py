@@ -10,7 +10,7 @@ from tagpulse.operators import audience as A
 from tagpulse.operators.hashtags import hashtag_occurrences
 from tagpulse.operators import suggestions as SG
 from tagpulse.operators.snapshots import hourly_runs
-from tagpulse.operators.teams import team_mentions_by_hour
+from tagpulse.operators.teams import team_mentions_by_hour, team_rivalries
 from tagpulse.session import ensure_utc, job_dir
 from tagpulse.sources import tables
 from tagpulse.sources.feed import object_lines
@@ -92,6 +92,11 @@ def team_share_by_division(spark: SparkSession, base: str) -> DataFrame:
     return _shares(grid.join(counted, ["day", "division"], "left").fillna(0, ["mentions"]), "day", "division")
 
 
+def team_rivalry_hours(spark: SparkSession, base: str) -> DataFrame:
+    """The two teams named together most in each landed hour, to place match coverage."""
+    return team_rivalries(tables.tweets(spark, base, ["datehour", "entities"]), tables.team_list(spark, base))
+
+
 def team_share_by_hour_window(spark: SparkSession, base: str, hours: int = 24) -> DataFrame:
     """Each team's share of all team mentions in the ``hours`` clock hours up to every landed hour."""
     tweets, teams = tables.tweets(spark, base, ["datehour", "entities"]), tables.team_list(spark, base)
@@ -194,6 +199,17 @@ filled AS (SELECT g.datehour, g.team_name, coalesce(sum(m.mentions), 0)::BIGINT
 SELECT datehour, team_name, mentions, mentions / nullif(sum(mentions) OVER (PARTITION BY datehour), 0)::DOUBLE AS share FROM filled
 """
 
+TEAM_RIVALRY_HOURS_SQL = """
+WITH names AS (SELECT DISTINCT team_name, lower(trim(unnest(string_split(synonyms, ';')))) AS tag FROM team_list),
+rows AS (SELECT row_number() OVER () AS r, datehour, entities FROM tweets),
+tags AS (SELECT DISTINCT r, datehour, lower(h.text) AS tag FROM (SELECT r, datehour, unnest(entities.hashtags) AS h FROM rows) WHERE h.text <> ''),
+apart AS (SELECT DISTINCT r, datehour, n.team_name AS own, o.team_name AS other FROM tags JOIN names n USING (tag), team_list o
+          WHERE NOT EXISTS (SELECT 1 FROM names x WHERE x.team_name = o.team_name AND x.tag = n.tag)),
+counted AS (SELECT a.datehour, a.own AS team_a, a.other AS team_b, count(*) AS n_posts
+            FROM apart a JOIN apart b ON a.r = b.r AND a.own = b.other AND a.other = b.own WHERE a.own < a.other GROUP BY ALL)
+SELECT * FROM counted QUALIFY rank() OVER (PARTITION BY datehour ORDER BY n_posts DESC) = 1
+"""
+
 MOST_RETWEETED_AUTHORS_SQL = """
 SELECT screen_name, count(*) AS n_posts, sum(n)::BIGINT AS n_retweets FROM (
     SELECT retweeted_status."user".screen_name AS screen_name, retweeted_status.text AS text, coalesce(max(retweeted_status.retweet_count), 0) AS n

@@ -87,3 +87,15 @@ def test_forecast_beats_last_value_on_held_out_run(spark, medium):
     forecast_error = sum(abs(forecast[t][0] - a) for t, a in actual.items())
     naive_error = sum(abs(forecast[t][1] - a) for t, a in actual.items())
     assert forecast_error < naive_error
+
+
+def test_rivals_need_a_nickname_each_that_the_other_lacks(spark):
+    """Invented teams: two share a nickname, which alone never joins them."""
+    teams = spark.createDataFrame([("Ash", 0, "E", "ash;Blue"), ("Birch", 0, "E", "birch; blue"), ("Cedar", 0, "W", "cedar")],
+                                  "team_name string, rank int, division string, synonyms string")
+    posts = [(1, ["blue"]), (1, ["BLUE", "ash"]), (1, ["Ash", "birch", "birch"]), (1, ["cedar", "blue"]), (1, [None, "", "cedar"]),
+             (2, ["ash", "birch", "cedar"]), (3, ["cedar"]), (3, None)]
+    rows = [(hour, None if tags is None else {"hashtags": [{"text": t} for t in tags]}) for hour, tags in posts]
+    tweets = spark.createDataFrame(rows, "datehour int, entities struct<hashtags: array<struct<text: string>>>")
+    got = sorted(map(tuple, TM.team_rivalries(tweets, teams).collect()))
+    assert got == [(hour, *pair, 1) for hour in (1, 2) for pair in (("Ash", "Birch"), ("Ash", "Cedar"), ("Birch", "Cedar"))]
