@@ -160,8 +160,9 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
         .agg(F.min("place").alias("place"), F.count(F.lit(1)).cast("int").alias("size"), F.sum("words").alias("words"))
         .where(F.col("words") >= least_words - 2).drop("run", "words"), "passages")  # no blank follows the last word of a line
 
-    firsts = passages.join(texts.withColumnRenamed("row", "first_row").hint("merge"), "first_row").select(
-        "row", "place", "size", _passage(F.col("text"), F.col("place") - F.col("shift"), F.col("size")).alias("first"))
+    # Both joins name the texts' columns alike, so that Spark shuffles the texts once for both.
+    firsts = passages.withColumnsRenamed({"row": "own_row", "first_row": "row"}).join(texts.hint("merge"), "row").select(
+        F.col("own_row").alias("row"), "place", "size", _passage(F.col("text"), F.col("place") - F.col("shift"), F.col("size")).alias("first"))
     compared = _let(_passage(F.col("text"), F.col("place"), F.col("size")), lambda own: _range(own, F.col("first"), least_words))
     found = work.keep(firsts.join(texts.hint("merge"), "row").select("row", compared.alias("range"))
                       .groupBy("row").agg(F.collect_set("range").alias("ranges")), "ranges").toDF(row, ranges)
