@@ -91,3 +91,18 @@ def test_other_scripts_and_control_characters_come_through(spark):
 def test_texts_with_one_doc_id_are_told_apart(spark):
     rows = [(1, OWN[0]), (1, PASSAGE), (1, PASSAGE), (2, PASSAGE)]
     assert sorted(cut(spark, rows)) == sorted([(1, OWN[0]), (1, PASSAGE), (1, ""), (2, "")])
+
+
+def test_a_short_last_line_goes_whole(spark):
+    rows = [(1, f"{PASSAGE}\nÜber uns\nFirst. {OWN[1]}"), (2, f"{OWN[2]}\n{PASSAGE}\nÜber uns\nSecond. {OWN[3]}")]
+    assert cut(spark, rows) == [rows[0], (2, f"{OWN[2]}\nSecond. {OWN[3]}")]
+
+
+def test_long_passages_of_long_characters_end_between_words(spark):
+    """Invented text without places for chunks to end, so that passages are widened as far as they can be."""
+    a, b = (" ".join(f"{a}{b}{c}東京都内" for a in "日月火水木金土" for b in "春夏秋冬朝昼夕夜") for c in "前後")
+    rows = [(1, f"{OWN[0]} One. {a}\n{PASSAGE}\n{b} First. {OWN[1]}"), (2, f"{OWN[2]} Two. {a}\n{PASSAGE}\n{b} Second. {OWN[3]}")]
+    got = dict(cut(spark, rows))
+    assert got[1] == rows[0][1] and PASSAGE not in got[2]
+    assert got[2].startswith(f"{OWN[2]} Two.") and got[2].endswith(f"Second. {OWN[3]}")
+    assert set(got[2].split()) <= set(rows[1][1].split())  # no word is cut
