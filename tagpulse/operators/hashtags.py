@@ -75,7 +75,7 @@ def hour_tag_counts(tweets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("counter"))
 
 
-def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3) -> DataFrame:
+def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3, block: int = 12) -> DataFrame:
     """Running tag totals for every run, a run being each hour that has tweets.
 
     Takes the rows of ``hour_tag_counts``, best stored beforehand: they are read more
@@ -84,13 +84,17 @@ def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3) -> DataFrame:
     the tag's next use. Hours are stepped as integers (hours since the epoch) and the run
     labels come from the run table, which has one row per hour with data (bounded by the
     time span).
+
+    All rows of a run come from one partition, ready to be stored. Totals are shuffled once per
+    ``block`` hours that they hold for, and repeated for each hour only after that.
     """
     runs = (
         hour_tags.where(F.col("hashtag").isNull())
         .select(epoch_hour(F.col("datehour")).alias("run_hour"),
                 F.col("datehour").cast("string").alias("run_ts"))
     )
-    last_hour = runs.agg(F.max("run_hour")).first()[0]
+    last_hour, n_runs = runs.agg(F.max("run_hour"), F.count(F.lit(1))).first()
+    parts = n_runs // block + 2  # as many as the blocks of a series without gaps
 
     by_tag = Window.partitionBy("hashtag").orderBy("datehour")
     spans = (
@@ -100,11 +104,15 @@ def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3) -> DataFrame:
         .where(F.col("total") >= threshold)
     )
     stop = F.coalesce(epoch_hour(F.col("next_use")) - 1, F.lit(last_hour).cast("long"))
-    hours = spans.select(
-        "hashtag", "total",
-        F.explode(F.sequence(epoch_hour(F.col("datehour")), stop)).alias("run_hour"),
+    of_hour = lambda hour: F.floor(hour / block)
+    held = (
+        spans.select("hashtag", "total", epoch_hour(F.col("datehour")).alias("start"), stop.alias("stop"))
+        .withColumn("block", F.explode(F.sequence(of_hour(F.col("start")), of_hour(F.col("stop")))))
+        .repartitionById(parts, F.pmod("block", F.lit(parts)).cast("int"))
     )
-    return hours.join(runs, "run_hour").select("run_ts", "hashtag", F.col("total").alias("counter"))
+    hours = held.select("hashtag", "total", F.explode(F.sequence(
+        F.greatest("start", F.col("block") * block), F.least("stop", F.col("block") * block + (block - 1)))).alias("run_hour"))
+    return hours.join(F.broadcast(runs), "run_hour").select("run_ts", "hashtag", F.col("total").alias("counter"))
 
 
 def hashtag_surges(tweets: DataFrame, window_hours: int = 24) -> DataFrame:

@@ -58,7 +58,7 @@ def cumulative_snapshots(spark: SparkSession, base: str, threshold: int = 3,
     # are derived from it again: one folder per run takes longer to list and read back.
     checkpoint_root(spark)
     series = H.cumulative_snapshots(H.hour_tag_counts(_tags(spark, base)).checkpoint(), threshold)
-    write_snapshot_series(series, store)
+    write_snapshot_series(series, store, gather=False)
     return series
 
 

@@ -35,17 +35,17 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(root).select("hashtag", "counter", "run_ts")
 
 
-def write_snapshot_series(series: DataFrame, root: str) -> None:
+def write_snapshot_series(series: DataFrame, root: str, gather: bool = True) -> None:
     """Store many runs at once (``run_ts, hashtag, counter``); each run present is replaced whole.
 
     Runs are written as dynamic partitions, so only the runs present in
-    ``series`` are touched. Rows are rebalanced on the run so that one busy run
-    is split over several writers instead of one.
+    ``series`` are touched. With ``gather``, rows are rebalanced on the run so that one busy
+    run is split over several writers instead of one. Without, they are written where they
+    are, which suits a series whose runs each stand in one partition.
     """
-    (series.where(F.col("hashtag") != "")
-     .select("hashtag", F.col("counter").cast("bigint"), "run_ts")
-     .hint("rebalance", "run_ts")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = series.where(F.col("hashtag") != "").select("hashtag", F.col("counter").cast("bigint"), "run_ts")
+    ((rows.hint("rebalance", "run_ts") if gather else rows)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy("run_ts").parquet(root))
 
 
