@@ -52,6 +52,13 @@ def test_a_hot_hour_is_split_and_long_lines_stand_alone(spark, workdir):
     assert (report[2027020801].n_files, report[2027020801].n_bytes) == (1, 30_001)
 
 
+def test_files_of_short_lines_are_nearly_full(spark, workdir):
+    lines = spark.createDataFrame([(2027020800, k, f"{k:099}") for k in range(1000)], "datehour int, seq_no long, value string")
+    L.write_sized_files(lines, f"{workdir}/short")
+    (report,) = L.sized_file_report(spark, f"{workdir}/short").collect()
+    assert (report.n_lines, report.n_bytes) == (1000, 100_000) and report.n_files <= 11
+
+
 def test_any_run_can_be_read_back_from_the_history(spark, small, workdir):
     snapshot_jobs.hashtag_count_history(spark, small, workdir + "/history")
     history, tweets = read_history(spark, workdir + "/history"), tables.tweets(spark, small, ["datehour", "entities"])
