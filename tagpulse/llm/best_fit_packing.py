@@ -12,21 +12,26 @@ their places. An island stops as soon as no packing can have fewer sequences.
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
-from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from tagpulse.llm.pieces import PieceCache, special_tokens
+from tagpulse.llm.pieces import LONGEST_PIECE, MOST_PIECES
 from tagpulse.llm.storage import Workspace
 from tagpulse.llm.words import by_size
 
+BETWEEN = "\x00"  # stands between new words that are encoded together
+WORDS_AT_ONCE = 100
+SLICE_BYTES = 8 << 20  # words repeat more within larger slices
 ISLAND_PIECES = 100_000
 POPULATION, ROUNDS = 6, 4
 EFFORT = 1_200_000  # pieces that an island's crossovers handle in a round: small islands can afford more of them
@@ -35,29 +40,70 @@ MOST_ELITES = 1000  # sequences that an island sends to the next
 Bins = list[list[int]]
 
 
-class WordCache(PieceCache):
-    """For tokenizers that never join text across blanks: ids are looked up between blanks."""
+class WordIds:
+    """Ids (little-endian unsigned 32-bit) of texts, for byte-level tokenizers that never join text across blanks.
 
-    def split(self, text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
+    Every distinct word between blanks is encoded once and kept. New words are encoded many at a
+    time, with a word between them that none of them holds. Memory is bounded: a full cache
+    starts afresh, and long words are not kept.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.known = tokenizer, {}
+        self.between, = self._encode([BETWEEN])[0]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _new(self, words: list[str]) -> dict[str, bytes]:
+        alone = [word for word in words if BETWEEN in word]
+        found = {word: ids.tobytes() for word, ids in zip(alone, self._encode(alone))}
+        words = [word for word in words if BETWEEN not in word] if alone else words
+        groups = [words[k:k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encode([f" {BETWEEN} ".join(group) for group in groups])):
+            ends, ids = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
+            found.update(zip(group, [ids[a:b] for a, b in zip([0, *(end + 4 for end in ends)], [*ends, len(ids)], strict=True)], strict=True))
+        return found
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text (null: none)."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > MOST_PIECES:
+            self.known = {}
+        new = self._new([word for word in distinct if word not in self.known])
+        known = self.known | new if any(len(word) > LONGEST_PIECE for word in new) else self.known
+        self.known.update((word, ids) for word, ids in new.items() if len(word) <= LONGEST_PIECE)
+        ids = [known[word] for word in distinct]
+
+        # All words' ids in a row: each id's place among those of the distinct words.
+        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        codes = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+        places = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
+        row = memoryview(np.frombuffer(b"".join(ids), "<u4")[places]).cast("B")
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
+        bounds = (4 * ends[bounds]).tolist()
+        return [bytes(row[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
-def _words(path: str) -> WordCache:
+def _words(path: str) -> WordIds:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = lambda words: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return WordCache(encode, special_tokens(path))
+    return WordIds(tokenizer)
 
 
 def _piece_rows(batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
     end = end_id.to_bytes(4, "little")
-    for batch in by_size(batches):
+    for batch in by_size(batches, limit=SLICE_BYTES):
         rows = []
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _words(path).ids([t or "" for t in batch.column("text").to_pylist()])):
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _words(path)(batch.column("text"))):
             ids += end
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[start:start + 4 * capacity]
@@ -69,7 +115,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     """The token ids of every whole text (null: empty) and ``end_id``, cut into pieces of ``capacity``.
 
     Returns doc_id, piece (from 0), start, length and ids_crc32 (unsigned, of little-endian 32-bit ids).
-    The tokenizer must drop white space.
+    The tokenizer must be byte-level and drop white space.
     """
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_piece_rows, path=tokenizer, end_id=end_id, capacity=capacity),
@@ -114,8 +160,9 @@ def inject(bins: Bins, chosen: Bins, capacity: int) -> Bins:
     for b in chosen:
         wanted = Counter(b)
         if all(left[n] >= k for n, k in wanted.items()):
-            left -= wanted
-            needed += wanted
+            for n, k in wanted.items():  # not ``left -= wanted``, which walks over all lengths
+                left[n] -= k
+                needed[n] += k
             injected.append(b)
     kept, displaced = [], []
     for b in sorted(bins, key=sum):
@@ -156,17 +203,18 @@ def evolve(lengths: list[int], best: Bins | None, elites: Bins, capacity: int, s
         return best
     population = [best, inject(best, elites, capacity)]
     population += [shaken(best, capacity, rng) for _ in range(POPULATION - 2)]
+    population = [(fitness(bins), bins) for bins in population]
     for _ in range(EFFORT // max(len(lengths), 1000)):
-        population.sort(key=fitness, reverse=True)
-        if len(population[0]) <= least:
+        population.sort(key=itemgetter(0), reverse=True)
+        if len(population[0][1]) <= least:
             break
-        mother, father = rng.sample(population, 2)
+        (_, mother), (_, father) = rng.sample(population, 2)
         full = sorted(father, key=sum, reverse=True)[:max(1, len(father) // 2)]
         child = inject(mother, [b for b in full if rng.random() < 0.5], capacity)
-        if fitness(child) in map(fitness, population):  # nothing new: without mutations all would soon be alike
+        if fitness(child) in map(itemgetter(0), population):  # nothing new: without mutations all would soon be alike
             child = shaken(child, capacity, rng)
-        population[-1] = child
-    return max(population, key=fitness)
+        population[-1] = fitness(child), child
+    return max(population, key=itemgetter(0))[1]
 
 
 def _evolved(batches: Iterator[pa.RecordBatch], capacity: int, seed: int) -> Iterator[pa.RecordBatch]:

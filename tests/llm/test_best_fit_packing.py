@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagpulse.llm import best_fit_packing
-from tagpulse.llm.best_fit_packing import best_fit, evolve, inject, pack_best_fit, token_pieces
+from tagpulse.llm.best_fit_packing import WordIds, best_fit, evolve, inject, pack_best_fit, token_pieces
 
 
 def fewest(lengths, capacity):
@@ -88,6 +89,30 @@ def test_texts_are_packed_whole(spark, monkeypatch, island_pieces):
     assert len(sequences) < len(best_fit([], [r.length for r in got], 200)) + islands
 
 
+def test_words_are_encoded_once_and_many_at_a_time():
+    """Invented texts: odd blanks, control characters and special tokens inside words."""
+    from tokenizers import Tokenizer
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.calls = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.calls += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, rng = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), random.Random(4)
+    parts = ["Straße", "don't", "ΑΣ", "e\u0301", "\u0301", "12,5", "日本", "\x00", " \x00 ", "\x85", "\u3000", "\v", "\n", "\t", " ", " ", "<|endoftext|>", "x" * 50]
+    odd = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(500)]
+    plain = [" ".join(f"word{rng.randrange(5000)}" for _ in range(100)) for _ in range(100)]
+    counting = Counting(tokenizer)
+    words = WordIds(counting)
+    for texts in (plain, plain, [None, "", *odd]):
+        expected = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert words(pa.array(["left out", *texts])[1:]) == expected
+        assert texts is not plain or counting.calls < 100
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, piece int, start long, length long, ids_crc32 long")
     assert pack_best_fit(empty).collect() == []
