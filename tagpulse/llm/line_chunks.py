@@ -67,16 +67,19 @@ def _passage(text: Column, place: Column, size: Column) -> Column:
     ends = F.struct(upto(place).alias("before"), upto(place + size).alias("whole"))
 
     def cut(of: Column) -> Column:
-        skipped = F.octet_length(of["before"])
-        section = _unmarked(_bytes(of["whole"], skipped + 1, F.octet_length(of["whole"])))
-        core = F.left(section, F.length(F.rtrim(_blank(section))))
-        rest = F.octet_length(of["whole"]) - F.octet_length(section) + F.octet_length(core)
+        skipped, whole = F.octet_length(of["before"]), F.octet_length(of["whole"])
         near = lambda text, first: F.make_valid_utf8(_unmarked(_bytes(text, first, F.lit(2 * reach))))
         end = lambda left: F.when(left <= 2 * reach, "\n").otherwise("")
-        return F.struct(
-            (skipped - F.greatest(place - 1, F.lit(0))).alias("start"), core.alias("core"),
-            F.right(F.concat(end(skipped), near(of["before"], F.lit(-2 * reach))), F.lit(reach)).alias("before"),
-            F.left(F.concat(near(text, rest + 1), end(F.octet_length(text) - rest)), F.lit(reach)).alias("after"))
+
+        def around(section: Column, core: Column) -> Column:
+            rest = whole - F.octet_length(section) + F.octet_length(core)
+            return F.struct(
+                (skipped - F.greatest(place - 1, F.lit(0))).alias("start"), core.alias("core"),
+                F.right(F.concat(end(skipped), near(of["before"], F.lit(-2 * reach))), F.lit(reach)).alias("before"),
+                F.left(F.concat(near(text, rest + 1), end(F.octet_length(text) - rest)), F.lit(reach)).alias("after"))
+
+        return _let(_unmarked(_bytes(of["whole"], skipped + 1, whole)), lambda section: _let(
+            F.left(section, F.length(F.rtrim(_blank(section)))), lambda core: around(section, core)))
 
     return _let(ends, cut)
 
@@ -134,16 +137,17 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
     nothing. Rows that share a doc_id are texts of their own.
     """
     work = Workspace(documents.sparkSession, "line-chunks")
-    row, ranges = unused_name(documents, "row"), unused_name(documents, "ranges")
-    numbered = work.keep(documents.withColumn("text", _marked(F.col("text"))).withColumn(row, F.monotonically_increasing_id()), "texts")
-    texts = numbered.select(F.col(row).alias("row"), "text")
+    row = unused_name(documents, "row")
+    numbered = work.keep_small(documents.withColumn("text", _marked(F.col("text"))).withColumn(row, F.monotonically_increasing_id()), "texts")
+    texts = numbered.select(F.col(row).alias("row"), "text").where("row is not null")
     trimmed = F.rtrim(_blank(F.col("chunk")))
-    chunks = work.keep(
+    chunks = work.keep_small(
         numbered.where("doc_id is not null").select("doc_id", F.col(row).alias("row"), F.posexplode(F.split("text", MARK)).alias("place", "chunk"))
         .select("doc_id", "row", "place", (F.length("chunk") - F.length(F.replace("chunk", F.lit(" ")))).alias("words"), trimmed.alias("chunk"))
         .where("chunk <> ''").withColumn("chunk", F.xxhash64("chunk")), "chunks")
-    first = (chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("chunk", "first.row", "first.place").toDF("chunk", "first_row", "first_place"))
+    first = work.keep_small(
+        chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("chunk", "first.row", "first.place").toDF("chunk", "first_row", "first_place"), "firsts")
     # All joins sort and merge, whatever the size: a broadcast would only suit small tables.
     # One shuffle by text serves all that follows up to the passages.
     copies = chunks.drop("doc_id").join(first.hint("merge"), "chunk").repartition("row")
@@ -157,17 +161,21 @@ def remove_repeated_chunks(documents: DataFrame, least_words: int = 10) -> DataF
     # Chunks in a row have places that rise with their rank.
     same = ["row", "first_row", "shift"]
     run = F.col("place") - F.row_number().over(Window.partitionBy(*same).orderBy("place"))
-    passages = work.keep(
+    passages = work.keep_small(
         followed.withColumn("run", run).groupBy(*same, "run")
         .agg(F.min("place").alias("place"), F.count(F.lit(1)).cast("int").alias("size"), F.sum("words").alias("words"))
         .where(F.col("words") >= least_words - 2).drop("run", "words"), "passages")  # no blank follows the last word of a line
 
-    # Both joins name the texts' columns alike, so that Spark shuffles the texts once for both.
+    # Both joins take the same columns of the texts, so that Spark shuffles the texts once for both.
     firsts = passages.withColumnsRenamed({"row": "own_row", "first_row": "row"}).join(texts.hint("merge"), "row").select(
         F.col("own_row").alias("row"), "place", "size", _passage(F.col("text"), F.col("place") - F.col("shift"), F.col("size")).alias("first"))
-    compared = _let(_passage(F.col("text"), F.col("place"), F.col("size")), lambda own: _range(own, F.col("first"), least_words))
-    found = work.keep(firsts.join(texts.hint("merge"), "row").select("row", compared.alias("range"))
-                      .groupBy("row").agg(F.collect_set("range").alias("ranges")), "ranges").toDF(row, ranges)
-    return (numbered.join(found.hint("merge"), row, "left").withColumn("text", _unmarked(F.col("text")))
-            .withColumn("text", _plain(F.when(F.col(ranges).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(ranges)))))
-            .select(*documents.columns))
+    repeated = firsts.groupBy("row").agg(F.collect_list(F.struct("place", "size", "first")).alias("repeated"))
+
+    def without_repeated(text: Column) -> Column:
+        compared = lambda p: _let(_passage(text, p["place"], p["size"]), lambda own: _range(own, p["first"], least_words))
+        return _without(_unmarked(text), F.filter(F.transform("repeated", compared), lambda found: found.isNotNull()))
+
+    text = F.col("text")
+    cut = texts.join(repeated.hint("merge"), "row", "left").select(
+        F.col("row").alias(row), _plain(F.when(F.col("repeated").isNull(), _unmarked(text)).otherwise(without_repeated(text))).alias("text"))
+    return numbered.drop("text").join(cut.hint("merge"), row).select(*documents.columns)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from pathlib import Path
 
 from tagpulse.llm.line_chunks import remove_repeated_chunks
 
@@ -106,3 +108,15 @@ def test_long_passages_of_long_characters_end_between_words(spark):
     assert got[1] == rows[0][1] and PASSAGE not in got[2]
     assert got[2].startswith(f"{OWN[2]} Two.") and got[2].endswith(f"Second. {OWN[3]}")
     assert set(got[2].split()) <= set(rows[1][1].split())  # no word is cut
+
+
+def test_no_shuffle_files_stay_behind(spark):
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    shuffled = lambda: {f.name for d in env.blockManager().diskBlockManager().localDirs() for f in Path(d.getPath()).rglob("shuffle_*.data")}
+    before = shuffled()
+    remove_repeated_chunks(spark.createDataFrame([(i, f"{OWN[i]}\n{PASSAGE}") for i in range(6)], "doc_id long, text string"))
+    for _ in range(50):  # files go in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before
