cumulative_snapshots: shuffle each total once for the rows that are returned

Symptom: the job shuffled 141 MB for 65 MB of tweets.
Evidence: running totals were gathered by run twice, 63 MB each time: once to store one folder per run, and again for the returned rows, which need no such order. For this, each total is repeated for every half day that it holds for (3,022,914 rows from 322,423).
Fix: the returned rows now come from totals that are shuffled once each (278,497 rows) and repeated afterwards. For the stored rows, totals are cut to the hours of their half day before the shuffle, which leaves a column less and compresses better.
Effect: at 1 GB of input CPU 908 -> 754 s, shuffle 1.38 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 3931 -> 4000 s, shuffle 8.22 -> 3.64 GB, spill 24.17 -> 19.47 GB, read 0.18 -> 0.18 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 995 -> 814 s, shuffle 1.38 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 310 -> 277 MB.

@@ -75,7 +75,7 @@ def hour_tag_counts(tweets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("counter"))
 
 
-def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3, block: int = 12) -> DataFrame:
+def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3, block: int = 12, by_run: bool = True) -> DataFrame:
     """Running tag totals for every run, a run being each hour that has tweets.
 
     Takes the rows of ``hour_tag_counts``, best stored beforehand: they are read more
@@ -85,8 +85,9 @@ def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3, block: int =
     labels come from the run table, which has one row per hour with data (bounded by the
     time span).
 
-    All rows of a run come from one partition, ready to be stored. Totals are shuffled once per
-    ``block`` hours that they hold for, and repeated for each hour only after that.
+    With ``by_run``, all rows of a run come from one partition, ready to be stored: totals are
+    shuffled once per ``block`` hours that they hold for, and repeated for each hour only after
+    that. Without, each total is shuffled only once, however long it holds.
     """
     runs = (
         hour_tags.where(F.col("hashtag").isNull())
@@ -105,13 +106,16 @@ def cumulative_snapshots(hour_tags: DataFrame, threshold: int = 3, block: int =
     )
     stop = F.coalesce(epoch_hour(F.col("next_use")) - 1, F.lit(last_hour).cast("long"))
     of_hour = lambda hour: F.floor(hour / block)
-    held = (
-        spans.select("hashtag", "total", epoch_hour(F.col("datehour")).alias("start"), stop.alias("stop"))
-        .withColumn("block", F.explode(F.sequence(of_hour(F.col("start")), of_hour(F.col("stop")))))
-        .repartitionById(parts, F.pmod("block", F.lit(parts)).cast("int"))
-    )
-    hours = held.select("hashtag", "total", F.explode(F.sequence(
-        F.greatest("start", F.col("block") * block), F.least("stop", F.col("block") * block + (block - 1)))).alias("run_hour"))
+    totals = spans.select("hashtag", "total", epoch_hour(F.col("datehour")).alias("start"), stop.alias("stop"))
+    if not by_run:
+        totals = totals.repartition(parts, "hashtag", "start")
+    # Cut to the block's hours before the shuffle: most totals then hold for the whole block, and compress well.
+    held = totals.withColumn("block", F.explode(F.sequence(of_hour(F.col("start")), of_hour(F.col("stop"))))).select(
+        "hashtag", "total", F.greatest("start", F.col("block") * block).alias("first"),
+        F.least("stop", F.col("block") * block + (block - 1)).alias("last"))
+    if by_run:
+        held = held.repartitionById(parts, F.pmod(of_hour(F.col("first")), F.lit(parts)).cast("int"))
+    hours = held.select("hashtag", "total", F.explode(F.sequence("first", "last")).alias("run_hour"))
     return hours.join(F.broadcast(runs), "run_hour").select("run_ts", "hashtag", F.col("total").alias("counter"))
 
 

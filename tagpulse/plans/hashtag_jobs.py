@@ -55,11 +55,12 @@ def cumulative_snapshots(spark: SparkSession, base: str, threshold: int = 3,
     """Rebuild the whole snapshot series: for every landed hour, running totals up to it."""
     store = store or job_dir(spark, "hashtag_snapshots")
     # The tweets are read once, into a small table of counts per hour and tag. The rows returned
-    # are derived from it again: one folder per run takes longer to list and read back.
+    # are derived from it again: one folder per run takes longer to list and read back. Only the
+    # stored rows need to be gathered by run.
     checkpoint_root(spark)
-    series = H.cumulative_snapshots(H.hour_tag_counts(_tags(spark, base)).checkpoint(), threshold)
-    write_snapshot_series(series, store, gather=False)
-    return series
+    hour_tags = H.hour_tag_counts(_tags(spark, base)).checkpoint()
+    write_snapshot_series(H.cumulative_snapshots(hour_tags, threshold), store, gather=False)
+    return H.cumulative_snapshots(hour_tags, threshold, by_run=False)
 
 
 def explode_hashtags(spark: SparkSession, base: str) -> DataFrame:
