op1_permutation_index: read pivots' inverted files from end to end

Symptom: the vector search took 2307 CPU seconds a GB, and these grew faster than the input (48 seconds for 51,282 vectors, 3 for a fifth of them).
Evidence: 1945 of these seconds were Python. In a profile of one shard, 0.61 of 0.70 seconds went into the loop that adds up footrule distances: for each of a query's 64 pivots it picked and updated scattered vectors one by one.
Fix: a pivot's file now holds one byte for every vector of the shard, not a list of members and places. The distances of a query are the column sums of its pivots' files. The numbers are the same, and the files of a full shard take 1.3 MB, not 1.9.
Effect: at 0.6 GB of input CPU 236 -> 188 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7399 -> 3339 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 7.87 GB, longest task 65 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 211 -> 152 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by permutations of pivots.
 
 A vector is represented by the order of its nearest pivots. Every shard of the index keeps an
-inverted file per pivot: which vectors have it among their nearest, and in which place. A search
-adds up footrule distances between orders from the files of the query's own pivots, and scores
-the share of vectors that lie closest with their true inner product.
+inverted file per pivot: which vectors have it among their nearest, and in which place. The file
+is one byte per vector of the shard, so that a search reads it from end to end. A search adds up
+footrule distances between orders from the files of the query's own pivots, and scores the share
+of vectors that lie closest with their true inner product.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tagpulse.llm.storage import Workspace
 from tagpulse.llm.vectors import best_of, query_blocks, ranked, to_matrix, valid_vectors
 
-PIVOTS, NEAREST = 256, 64
+PIVOTS, NEAREST = 256, 64  # places are counted in bytes: NEAREST is 255 at most
 RERANKED = 0.25  # of every shard; keeps recall the same at every size
 SHARD = 5000  # vectors; every shard answers a query with its best k
-_PARTS = ("ids", "vectors", "starts", "members", "places")
+_PARTS = ("ids", "vectors", "files")
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -30,31 +31,37 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
 
 
+def inverted_files(orders: np.ndarray, pivots: int) -> np.ndarray:
+    """A row per pivot: how many places from the end of each vector's order it stands, 0 where it is missing."""
+    files = np.zeros((pivots, len(orders)), np.uint8)
+    files[orders, np.arange(len(orders))[:, None]] = np.arange(orders.shape[1], 0, -1)
+    return files
+
+
+def closeness(files: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How much closer each vector's order is to ``order`` than one without a common pivot.
+
+    Where a pivot is missing it counts as one place behind the last. A common pivot then brings
+    the footrule down by twice the smaller of its two places from the end; half of that is summed.
+    """
+    return np.minimum(files[order], np.arange(len(order), 0, -1, dtype=np.uint8)[:, None]).sum(0, dtype=np.int32)
+
+
 def _shard_row(rows: pa.Table, pivots: np.ndarray) -> pa.Table:
-    """One shard as a row of arrays: its vectors, and what each pivot's inverted file posts."""
+    """One shard as a row of arrays: its vectors, and the pivots' inverted files."""
     vectors = to_matrix(rows.column("vector").combine_chunks())
-    order = nearest_pivots(vectors, pivots)
-    by_pivot = np.argsort(order.ravel(), kind="stable")
-    starts = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
-    columns = (rows.column("vec_id").to_numpy(), vectors, starts.astype(np.int32),
-               (by_pivot // order.shape[1]).astype(np.int32), (by_pivot % order.shape[1]).astype(np.int16))
+    columns = (rows.column("vec_id").to_numpy(), vectors, inverted_files(nearest_pivots(vectors, pivots), len(pivots)))
     return pa.table({name: pa.array([c.tobytes()], pa.binary()) for name, c in zip(_PARTS, columns)})
 
 
 def _search(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, orders: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    nearest = orders.shape[1]
     for batch in batches:
         for row in batch.to_pylist():
-            ids, vectors, starts, members, places = (np.frombuffer(row[c], t) for c, t in zip(_PARTS, (np.int64, float, np.int32, np.int32, np.int16)))
-            vectors, out = vectors.reshape(len(ids), -1), []
+            ids, vectors, files = (np.frombuffer(row[c], t) for c, t in zip(_PARTS, (np.int64, float, np.uint8)))
+            vectors, files, out = vectors.reshape(len(ids), -1), files.reshape(-1, len(ids)), []
             count = min(len(ids), max(2 * k, int(np.ceil(RERANKED * len(ids)))))
             for id_, query, order in zip(query_ids, queries, orders):
-                # Where a pivot is missing it counts as one place behind the last. Against two orders
-                # without a common pivot, a common one brings the footrule down by twice this much:
-                closer = np.zeros(len(ids), np.int32)
-                for place, pivot in enumerate(order):
-                    posted = slice(starts[pivot], starts[pivot + 1])
-                    closer[members[posted]] += nearest - np.maximum(places[posted], place)
+                closer = closeness(files, order)
                 closer[ids == id_] = -1
                 near = best_of(closer, ids, count)
                 near = near[closer[near] >= 0]
